@@ -26,10 +26,14 @@ class RetailModel:
     """Silver and gold frames over a set of raw frames keyed by raw table name."""
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame],
-                 calendar: tuple[dt.date, dt.date] = gold.DEFAULT_CALENDAR):
+                 calendar: tuple[dt.date, dt.date] = gold.DEFAULT_CALENDAR,
+                 silver_tables: Mapping[str, DataFrame] | None = None):
+        """``silver_tables`` supplies already-written silver tables by name (``orders``,
+        ``customers``, ...); gold is then built from them instead of from ``raw``."""
         self.spark = spark
         self.raw = dict(raw)
         self.calendar = calendar
+        self._given = dict(silver_tables or {})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> RetailModel:
@@ -38,34 +42,50 @@ class RetailModel:
     # silver
     @cached_property
     def orders(self) -> DataFrame:
+        if "orders" in self._given:
+            return self._given["orders"]
         return silver.silver_orders(self.raw["shop_orders"])
 
     @cached_property
     def customers(self) -> DataFrame:
+        if "customers" in self._given:
+            return self._given["customers"]
         return silver.silver_customers(self.raw["order_customers"])
 
     @cached_property
     def products(self) -> DataFrame:
+        if "products" in self._given:
+            return self._given["products"]
         return silver.silver_products(self.raw["products"], self.raw["category_translation"])
 
     @cached_property
     def order_items(self) -> DataFrame:
+        if "order_items" in self._given:
+            return self._given["order_items"]
         return silver.silver_order_items(self.raw["order_items"])
 
     @cached_property
     def order_payments(self) -> DataFrame:
+        if "order_payments" in self._given:
+            return self._given["order_payments"]
         return silver.silver_order_payments(self.raw["order_payments"])
 
     @cached_property
     def sellers(self) -> DataFrame:
+        if "sellers" in self._given:
+            return self._given["sellers"]
         return silver.silver_sellers(self.raw["sellers"])
 
     @cached_property
     def order_reviews(self) -> DataFrame:
+        if "order_reviews" in self._given:
+            return self._given["order_reviews"]
         return silver.silver_order_reviews(self.raw["order_reviews"])
 
     @cached_property
     def geolocation(self) -> DataFrame:
+        if "geolocation" in self._given:
+            return self._given["geolocation"]
         return silver.silver_geolocation(self.raw["geolocation"])
 
     # gold
