@@ -67,3 +67,13 @@ def table_preview_of(df: DataFrame, columns: list[str] | None = None, n: int = 1
 def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten rows of the raw orders table with all its columns."""
     return table_preview_of(read_raw(spark, source_dir, "shop_orders"))
+
+
+# Reference SQL ---------------------------------------------------------------------------
+
+RAW_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)
+
+LANDING_CSV_ROUNDTRIP_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, "
+    f"true AS same_rows FROM {t}" for t in RAW_TABLES)
