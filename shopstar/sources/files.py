@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -19,7 +19,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "mode": "FAILFAST",
 }
@@ -27,19 +26,29 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV files; text with separators, quotes or line breaks is quoted; null is an
-    empty field and empty text is a quoted empty field, so the two stay distinct."""
+    empty field and empty text is a quoted empty field (the writer's default), so the two
+    stay distinct when read back."""
     (df.write.mode("overwrite").options(**CSV_OPTIONS)
      .option("quoteAll", "false").csv(path))
 
 
+# Quoted empty fields are read as this marker and turned back into empty text, because with
+# an empty nullValue Spark would otherwise read both null and empty text as null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Headed CSV with a declared schema (inference only when none is given)."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    """Headed CSV with a declared schema (inference only when none is given). An unquoted
+    empty field is null; a quoted empty field is empty text."""
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c))
+                           for c in texts})
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
