@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.functions.money import MONEY_DECIMAL
 from shopstar.operators.quality import (
-    FAIL, WARN, RangeRule, foreign_key_check, null_checks, primary_key_check, range_checks,
-    row_count_checks, total_gap_check)
+    FAIL, PASS, WARN, RangeRule, foreign_key_check, null_checks, primary_key_check,
+    range_checks, row_count_checks, total_gap_check)
 from shopstar.plans.model import RetailModel
 from shopstar.plans.star_sql import with_tables
 
@@ -109,41 +110,92 @@ def plain_number(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", ".0")
 
 
+NULL_LIMITS = {
+    "fact_orders": {"order_id": 0, "customer_unique_id": 0, "order_status": 0, "price": 5},
+    "fact_payments": {"payment_value": 0},
+}
+
+RECONCILED = {"fact_orders": ("price", "revenue"), "fact_payments": ("payment_value", "payments")}
+
+
+def _report_rows(*rows: Column) -> Column:
+    return F.inline(F.array(*rows))
+
+
+def _row(suite: str, check: str, target: Column, observed: Column, status: Column) -> Column:
+    return F.struct(F.lit(suite).alias("suite"), F.lit(check).alias("check"),
+                    target.alias("target"), observed.alias("observed"), status.alias("status"))
+
+
+def _table_report(name: str, df: DataFrame, rules: list[RangeRule],
+                  minimums: Mapping[str, int]) -> DataFrame:
+    """Every per-table check of one gold table from a single aggregate (one scan): key
+    uniqueness, null counts, range rules, row count and the reconciled money total."""
+    limits = NULL_LIMITS.get(name, {})
+    mine = [r for r in rules if r.table == name]
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.countDistinct(*[F.col(k) for k in PRIMARY_KEYS[name]]).alias("keys")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(limits)]
+    aggs += [F.count_if(F.coalesce(r.violation, F.lit(False))).alias(f"rule_{i}")
+             for i, r in enumerate(mine)]
+    if name in RECONCILED:
+        col = RECONCILED[name][0]
+        aggs.append(F.round(F.sum(F.col(col).cast(MONEY_DECIMAL)), 2).alias("total"))
+    m = df.agg(*aggs)
+    rows_, keys = F.col("rows"), F.col("keys")
+    out = [_row("primary_key", name, F.lit("0"), (rows_ - keys).cast("string"),
+                F.when(rows_ == keys, PASS).otherwise(FAIL))]
+    for i, (c, limit) in enumerate(limits.items()):
+        n = F.col(f"null_{i}")
+        ok = (n == 0) if not limit else ((n == 0) | (n * 100 < rows_ * F.lit(limit)))
+        pct = F.when(rows_ > 0, F.floor((n * 20000 + rows_) / (rows_ * 2)) / 100.0)
+        out.append(_row("nulls", f"{name}.{c}", F.lit(f"<{limit}" if limit else "0"),
+                        plain_number(pct) if limit else n.cast("string"),
+                        F.when((rows_ > 0) & ok, PASS).otherwise(FAIL)))
+    for i, r in enumerate(mine):
+        c = F.col(f"rule_{i}")
+        out.append(_row("range", r.name, F.lit("0"), c.cast("string"),
+                        F.when(c == 0, PASS).otherwise(r.severity)))
+    if name in minimums:
+        out.append(_row("row_count", name, F.lit(f">={minimums[name]}"), rows_.cast("string"),
+                        F.when(rows_ >= minimums[name], PASS).otherwise(FAIL)))
+    report = m.select(_report_rows(*out))
+    if name in RECONCILED:
+        return report, m.select(F.col("total").alias(f"gold_{name}"))
+    return report, None
+
+
 def quality_report_of(silver_items: DataFrame, silver_payments: DataFrame,
                       gold: Mapping[str, DataFrame], as_of: dt.date | None = None,
                       minimums: Mapping[str, int] = DEFAULT_MINIMUMS) -> DataFrame:
-    """All 31 checks as suite, check, target, observed, status."""
-    def rows(df: DataFrame, suite: str, check: str, target: Column, observed: Column,
-             status: str) -> DataFrame:
-        return df.select(F.lit(suite).alias("suite"), F.col(check).alias("check"),
-                         target.alias("target"), observed.alias("observed"),
-                         F.col(status).alias("status"))
-
-    pk = rows(check_primary_keys_of(gold), "primary_key", "table_name", F.lit("0"),
-              (F.col("total_rows") - F.col("distinct_keys")).cast("string"), "result")
-    is_price = F.col("check_column") == "fact_orders.price"
-    nulls = rows(check_nulls_of(gold), "nulls", "check_column",
-                 F.when(is_price, "<5").otherwise("0"),
-                 F.when(is_price, plain_number(F.col("null_pct")))
-                 .otherwise(F.col("null_count").cast("string")), "result")
-    fk = rows(check_foreign_keys_of(gold), "foreign_key", "relationship", F.lit("0"),
-              F.col("orphan_rows").cast("string"), "result")
-    rng = rows(check_ranges_of(gold, as_of), "range", "check_name", F.lit("0"),
-               F.col("count").cast("string"), "result")
-    cnt = rows(check_row_counts_of(gold, minimums), "row_count", "table_name",
-               F.concat(F.lit(">="), F.col("min_expected").cast("string")),
-               F.col("row_count").cast("string"), "result")
-    rec = check_reconciliation_of(silver_items, silver_payments, gold)
-    recon = rec.select(F.inline(F.array(
-        F.struct(F.lit("reconciliation").alias("suite"), F.lit("revenue").alias("check"),
-                 F.lit("<1").alias("target"),
-                 plain_number(F.col("price_difference")).alias("observed"),
-                 F.col("revenue_check").alias("status")),
-        F.struct(F.lit("reconciliation").alias("suite"), F.lit("payments").alias("check"),
-                 F.lit("<1").alias("target"),
-                 plain_number(F.col("payment_difference")).alias("observed"),
-                 F.col("payment_check").alias("status")))))
-    return _union([pk, nulls, fk, rng, cnt, recon])
+    """All 31 checks as suite, check, target, observed, status.
+
+    Each gold table is scanned once for all of its own checks; the five reference checks
+    are anti joins; reconciliation compares the silver totals with the totals already taken
+    in the fact scans."""
+    rules = range_rules(as_of)
+    parts, totals = [], {}
+    for name in PRIMARY_KEYS:
+        report, total = _table_report(name, gold[name], rules, minimums)
+        parts.append(report)
+        if total is not None:
+            totals[name] = total
+    fk = check_foreign_keys_of(gold).select(
+        F.lit("foreign_key").alias("suite"), F.col("relationship").alias("check"),
+        F.lit("0").alias("target"), F.col("orphan_rows").cast("string").alias("observed"),
+        F.col("result").alias("status"))
+    parts.append(fk)
+    silver = {"fact_orders": silver_items.agg(
+        F.round(F.sum(F.col("price").cast(MONEY_DECIMAL)), 2).alias("silver_fact_orders")),
+              "fact_payments": silver_payments.agg(
+        F.round(F.sum(F.col("payment_value").cast(MONEY_DECIMAL)), 2)
+        .alias("silver_fact_payments"))}
+    for name, (_, check) in RECONCILED.items():
+        diff = F.abs(F.col(f"silver_{name}") - F.col(f"gold_{name}"))
+        parts.append(silver[name].crossJoin(totals[name]).select(_report_rows(
+            _row("reconciliation", check, F.lit("<1"), plain_number(diff),
+                 F.when(diff < 1, PASS).otherwise(FAIL)))))
+    return _union(parts)
 
 
 def blocking_failures(report: DataFrame,
@@ -172,9 +224,15 @@ def enforce_gate(failures: DataFrame) -> None:
 
 # Jobs over a raw folder ------------------------------------------------------------------
 
-def _gold(spark: SparkSession, source_dir: str) -> tuple[RetailModel, dict[str, DataFrame]]:
+def _gold(spark: SparkSession, source_dir: str,
+          names=tuple(PRIMARY_KEYS)) -> tuple[RetailModel, dict[str, DataFrame]]:
+    """The named gold tables, written once and read back: each check then scans stored
+    files instead of recomputing the joins behind fact_orders in every branch."""
+    from shopstar.plans.layers import write_model_tables
     model = RetailModel.from_folder(spark, source_dir)
-    return model, model.gold_tables()
+    order = [n for n in ("fact_orders", "fact_payments", "dim_customer", "dim_product",
+                         "dim_sellers", "dim_date", "dim_order_status") if n in names]
+    return model, write_model_tables(spark, model, order)[2]
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,15 +240,17 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return check_nulls_of(_gold(spark, source_dir)[1])
+    return check_nulls_of(_gold(spark, source_dir, ("fact_orders", "fact_payments"))[1])
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return check_foreign_keys_of(_gold(spark, source_dir)[1])
+    return check_foreign_keys_of(_gold(spark, source_dir, (
+        "fact_orders", "fact_payments", "dim_customer", "dim_product", "dim_sellers",
+        "dim_order_status"))[1])
 
 
 def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return check_ranges_of(_gold(spark, source_dir)[1])
+    return check_ranges_of(_gold(spark, source_dir, ("fact_orders", "fact_payments"))[1])
 
 
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,7 +258,7 @@ def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    model, gold = _gold(spark, source_dir)
+    model, gold = _gold(spark, source_dir, ("fact_orders", "fact_payments"))
     return check_reconciliation_of(model.order_items, model.order_payments, gold)
 
 

@@ -47,21 +47,33 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     """One row per silver line of each order that has a buyer record, or one row with
     ``order_item_id`` 0 for an order without lines.
 
-    Lines are joined to products before orders, so the product join shuffles only lines by
-    product_id (adaptive execution splits a hot product's partition) and the order join then
-    shuffles both sides by order_id once.
+    Orders meet their lines in an inner join plus an anti join for orders without lines,
+    rather than one outer join: adaptive execution can split a skewed partition on either
+    side of an inner join, so an order or product holding a large share of the lines is
+    spread over several tasks. Both joins read the same two shuffles by order_id. The
+    result then meets the buyers (by customer_id) and the products (by product_id, where the
+    lines are the splittable left side).
     """
+    lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
+                         "freight_value")
     buyers = customers.select("customer_id", "customer_unique_id", "customer_city",
                               "customer_state")
-    bought = orders.join(buyers, "customer_id", "inner")
     categories = products.select("product_id", "product_category_name_english")
-    lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
-                         "freight_value").join(categories, "product_id", "left")
-    joined = bought.join(lines, "order_id", "left").withColumns({
-        "order_item_id": F.coalesce(F.col("order_item_id"), F.lit(0)),
-        "order_purchase_date": F.to_date("order_purchase_timestamp"),
-        "product_category": humanize_label("product_category_name_english"),
+    with_lines = orders.join(lines, "order_id", "inner")
+    without_lines = orders.join(lines.select("order_id"), "order_id", "left_anti").withColumns({
+        "order_item_id": F.lit(0),
+        "product_id": F.lit(None).cast("string"),
+        "seller_id": F.lit(None).cast("string"),
+        "price": F.lit(None).cast("double"),
+        "freight_value": F.lit(None).cast("double"),
     })
+    joined = (with_lines.unionByName(without_lines)
+              .join(buyers, "customer_id", "inner")
+              .join(categories, "product_id", "left")
+              .withColumns({
+                  "order_purchase_date": F.to_date("order_purchase_timestamp"),
+                  "product_category": humanize_label("product_category_name_english"),
+              }))
     return delivery_metrics(joined).select(*FACT_ORDERS_COLUMNS)
 
 

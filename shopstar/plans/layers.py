@@ -33,6 +33,22 @@ def materialize(spark: SparkSession, df: DataFrame, layer: str, name: str,
     return wh.read(layer, name)
 
 
+def write_model_tables(spark: SparkSession, model: RetailModel, names, layer: str = "gold",
+                       warehouse: Warehouse | None = None
+                       ) -> tuple[Warehouse, str, dict[str, DataFrame]]:
+    """Write the named model tables in order, each read back and substituted into the model
+    so later tables build on the stored copy. Publishes the run; returns the tables."""
+    wh = warehouse or Warehouse(spark, new_run_dir(spark, layer))
+    run = wh.new_run_id()
+    out = {}
+    for name in names:
+        wh.write(getattr(model, name), run, layer, name)
+        out[name] = wh.read_run(run, layer, name)
+        model.use_stored(name, out[name])
+    wh.publish(run)
+    return wh, run, out
+
+
 def silver_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders; logs how many milestone values could not be parsed."""
     survivors = keep_first_per_key(read_raw(spark, source_dir, "shop_orders"), ["order_id"])

@@ -11,6 +11,7 @@ from shopstar.operators.layout import (
     cluster_by, compact, data_files, file_ranges, files_for_size, fingerprints_equal,
     path_bytes, zorder)
 from shopstar.operators.profile import column_profiles
+from shopstar.plans.layers import write_model_tables
 from shopstar.plans.model import GOLD_TABLES, RetailModel
 from shopstar.plans.pipeline import MIN_CLUSTERED_FILES, TARGET_FILE_BYTES
 from shopstar.session import new_run_dir
@@ -24,15 +25,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def write_gold(spark: SparkSession, source_dir: str, tables=GOLD_TABLES
                ) -> tuple[Warehouse, str, dict[str, DataFrame]]:
     """Build and write the named gold tables as Spark partitions them; return them read back."""
-    model = RetailModel.from_folder(spark, source_dir)
-    wh = Warehouse(spark, new_run_dir(spark, "gold"))
-    run = wh.new_run_id()
-    out = {}
-    for name in tables:
-        wh.write(getattr(model, name), run, "gold", name)
-        out[name] = wh.read_run(run, "gold", name)
-    wh.publish(run)
-    return wh, run, out
+    return write_model_tables(spark, RetailModel.from_folder(spark, source_dir), tables)
 
 
 def compact_tables_of(spark: SparkSession, wh: Warehouse, run: str, tables=GOLD_TABLES,

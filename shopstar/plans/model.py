@@ -121,6 +121,14 @@ class RetailModel:
     def dim_order_status(self) -> DataFrame:
         return gold.dim_order_status(self.fact_orders)
 
+    def use_stored(self, name: str, df: DataFrame) -> None:
+        """Serve ``name`` from a stored copy from now on, so every table derived from it
+        later (the summary and status dimension from fact_orders, gold from silver) reads
+        the stored files instead of recomputing it."""
+        if name not in SILVER_TABLES and name not in GOLD_TABLES:
+            raise KeyError(name)
+        self.__dict__[name] = df
+
     def silver_tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SILVER_TABLES}
 
