@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.functions import parse_timestamp, tidy_name, trim_spaces
+from shopstar.operators.clean import cast_timestamps, enrich_lookup, normalize_text
 from shopstar.operators.dedup import distinct_rows, keep_first_per_key
 
 ORDER_TIME_COLUMNS = (
@@ -20,7 +20,7 @@ ORDER_TIME_COLUMNS = (
 
 def parse_order_times(orders: DataFrame) -> DataFrame:
     """Parse the five milestone columns to ``timestamp_ntz``; bad text becomes null."""
-    return orders.withColumns({c: parse_timestamp(c) for c in ORDER_TIME_COLUMNS})
+    return cast_timestamps(orders, ORDER_TIME_COLUMNS)
 
 
 def silver_orders(raw_orders: DataFrame) -> DataFrame:
@@ -30,10 +30,7 @@ def silver_orders(raw_orders: DataFrame) -> DataFrame:
 
 def silver_customers(raw_customers: DataFrame) -> DataFrame:
     """Title-cased, space-trimmed city and trimmed state; then one record per customer_id."""
-    tidy = raw_customers.withColumns({
-        "customer_city": tidy_name("customer_city"),
-        "customer_state": trim_spaces("customer_state"),
-    })
+    tidy = normalize_text(raw_customers, title=["customer_city"], trim=["customer_state"])
     return keep_first_per_key(tidy, ["customer_id"])
 
 
@@ -44,9 +41,8 @@ def silver_products(raw_products: DataFrame, translation: DataFrame) -> DataFram
     that the key dedup then removes. The translation table is small and fixed, so the planner
     broadcasts it from its file-size estimate; no hint is forced.
     """
-    names = translation.select("product_category_name", "product_category_name_english")
-    enriched = raw_products.join(names, "product_category_name", "left").select(
-        *raw_products.columns, "product_category_name_english")
+    enriched = enrich_lookup(raw_products, translation, "product_category_name",
+                             ["product_category_name_english"])
     return keep_first_per_key(enriched, ["product_id"])
 
 

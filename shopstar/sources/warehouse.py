@@ -1,7 +1,8 @@
 """A layered Parquet warehouse with run-level publication.
 
 Each run writes its tables under ``<root>/runs/<run_id>/<layer>/<table>``. Readers resolve
-tables through a one-line pointer file naming the last published run, so a run that stops
+tables through the newest publication marker, a one-line file naming a run; markers are only
+ever added, never rewritten. So a run that stops
 partway or fails its checks never becomes visible, and the last good tables stay readable.
 Delta Lake would give per-table atomic replace; with plain Parquet the run folder plus the
 pointer gives the same guarantee for the set of tables a run publishes.
@@ -14,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_published_run"
+POINTER = "_published"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -30,7 +31,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file: to a temporary sibling first, then rename into place."""
+    """Create a small text file that must not exist yet: written to a temporary sibling,
+    then renamed into place, so readers see either no file or the whole file."""
     fs, hpath = _hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
@@ -39,10 +41,9 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
-        raise OSError(f"could not publish {path}")
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"could not create {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -58,6 +59,22 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def add_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Record a new version in ``folder`` as its own file ``name``. Versions are never
+    overwritten, so there is no moment without a readable latest version."""
+    write_text_file(spark, f"{folder}/{name}", text)
+
+
+def latest_marker(spark: SparkSession, folder: str) -> str | None:
+    """The text of the marker with the greatest name in ``folder`` (None when empty)."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    names = [n for n in names if ".tmp-" not in n]
+    return read_text_file(spark, f"{folder}/{max(names)}") if names else None
+
+
 class Warehouse:
     """Tables by layer and name under one root folder on shared storage."""
 
@@ -82,6 +99,10 @@ class Warehouse:
         writer.save(path)
         return path
 
+    def write_sql(self, query: str, run_id: str, layer: str, name: str) -> str:
+        """Replace a table of a run with the result of a SQL query (its rows and schema)."""
+        return self.write(self.spark.sql(query), run_id, layer, name)
+
     def is_complete(self, run_id: str, layer: str, name: str) -> bool:
         """True once the table's write committed (the committer's success marker exists)."""
         return path_exists(self.spark, f"{self.table_path(run_id, layer, name)}/_SUCCESS")
@@ -90,11 +111,13 @@ class Warehouse:
         return self.spark.read.format(self.fmt).load(self.table_path(run_id, layer, name))
 
     def publish(self, run_id: str) -> None:
-        """Make ``run_id`` the run that readers see."""
-        write_text_file(self.spark, f"{self.root}/{POINTER}", run_id)
+        """Make ``run_id`` the run that readers see: a new marker, newest wins."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        add_marker(self.spark, f"{self.root}/{POINTER}", f"{stamp}-{uuid.uuid4().hex[:8]}",
+                   run_id)
 
     def published_run(self) -> str | None:
-        return read_text_file(self.spark, f"{self.root}/{POINTER}")
+        return latest_marker(self.spark, f"{self.root}/{POINTER}")
 
     def read(self, layer: str, name: str, columns: list[str] | None = None,
              limit: int | None = None) -> DataFrame:
