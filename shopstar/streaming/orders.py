@@ -53,15 +53,22 @@ SUMMARY_SCHEMA = StructType([StructField("sales_date", DateType())]).add(
     "product_category", "string").add("total_orders", "long").add(
     "total_revenue", "double").add("total_freight", "double")
 
+DAY_LINE_SCHEMA = StructType([StructField("order_purchase_date", DateType())]).add(
+    "order_id", "string").add("order_item_id", "integer").add("product_category", "string").add(
+    "price", "double").add("freight_value", "double")
+
 
 class StreamingDailySales:
     """The daily sales summary maintained from streams of order rows and order lines.
 
     Buyer records, products and category names are read as tables (``customers`` and
-    ``products`` are their silver forms). Each micro-batch merges into the order or line
-    state, works out which purchase days it touches (for orders, the day before and after
-    the merge, since a winning re-sent row can move an order) and recomputes exactly those
-    days from the state; days are whole buckets of the summary, so nothing else is rewritten.
+    ``products`` are their silver forms). State: surviving raw orders and lines, bucketed by
+    order_id, and the summary's input lines (fact_orders rows with a category), bucketed by
+    purchase day. Each micro-batch merges into the order or line state, rebuilds the fact
+    lines of just the orders it names, moves them into their day buckets (an order whose
+    winning row changed can leave one day for another), and recomputes the summary rows of
+    exactly the days touched. Every read is limited to the buckets of the batch's orders or
+    days, so a batch costs in proportion to its own size, not to the history.
     """
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame,
@@ -73,40 +80,54 @@ class StreamingDailySales:
                                     ["order_id"], buckets)
         self.items = BucketedTable(spark, f"{root}/order_items", RAW_SCHEMAS["order_items"],
                                    ["order_id"], buckets)
+        self.day_lines = BucketedTable(spark, f"{root}/day_lines", DAY_LINE_SCHEMA,
+                                       ["order_purchase_date"], buckets)
         self.summary = BucketedTable(spark, f"{root}/daily_sales_summary", SUMMARY_SCHEMA,
                                      ["sales_date"], buckets)
 
-    def _days_of(self, order_ids: DataFrame) -> DataFrame:
-        state = silver.parse_order_times(
-            self.orders.read().join(order_ids, "order_id", "left_semi"))
-        return state.select(F.to_date("order_purchase_timestamp").alias("sales_date"))
+    def _orders_of(self, ids: DataFrame) -> DataFrame:
+        return silver.parse_order_times(
+            self.orders.read_for(ids).join(ids, "order_id", "left_semi"))
+
+    def _days_of(self, ids: DataFrame) -> list:
+        """Purchase days of the given orders in the current state (one per day, bounded by
+        the calendar, so the list is small)."""
+        return self._orders_of(ids).select(
+            F.to_date("order_purchase_timestamp").alias("d")).distinct().collect()
 
     def merge_orders(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*RAW_SCHEMAS["shop_orders"].fieldNames())
         ids = rows.select("order_id").distinct()
-        before = self._days_of(ids).distinct().collect()
+        before = self._days_of(ids)
         self.orders.merge(ids, lambda cur: keep_first_per_key(cur.unionByName(rows),
                                                               ["order_id"]), batch_id)
-        days = self.spark.createDataFrame(before, "sales_date date").unionByName(
-            self._days_of(ids)).distinct()
-        self._recompute(days)
+        self._refresh(ids, before)
 
     def merge_items(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*RAW_SCHEMAS["order_items"].fieldNames())
-        self.items.merge(rows.select("order_id"), lambda cur: keep_first_per_key(
+        ids = rows.select("order_id").distinct()
+        self.items.merge(ids, lambda cur: keep_first_per_key(
             cur.unionByName(rows), ["order_id", "order_item_id"]), batch_id)
-        self._recompute(self._days_of(rows.select("order_id").distinct()).distinct())
-
-    def _recompute(self, days: DataFrame) -> None:
-        """Replace the summary rows of ``days`` with rows computed from the current state."""
-        days = days.where(F.col("sales_date").isNotNull())
-        orders = silver.parse_order_times(self.orders.read()).join(
-            days.select(F.col("sales_date").alias("_d")),
-            F.to_date("order_purchase_timestamp") == F.col("_d"), "left_semi")
-        items = self.items.read().join(orders.select("order_id"), "order_id", "left_semi")
-        facts = gold.fact_orders(orders, self.customers, items, self.products)
-        fresh = gold.daily_sales_summary(facts)
-        self.summary.merge(days, lambda cur: cur.join(days, "sales_date", "left_anti")
+        self._refresh(ids, [])
+
+    def _refresh(self, ids: DataFrame, days_before: list) -> None:
+        """Replace the day lines of orders ``ids`` and recompute every day they touch."""
+        orders = self._orders_of(ids)
+        items = self.items.read_for(ids).join(ids, "order_id", "left_semi")
+        lines = (gold.fact_orders(orders, self.customers, items, self.products)
+                 .where(F.col("product_category").isNotNull())
+                 .select(*DAY_LINE_SCHEMA.fieldNames()))
+        days = sorted({r[0] for r in days_before + self._days_of(ids) if r[0] is not None})
+        if not days:
+            return
+        touched = self.spark.createDataFrame([(d,) for d in days], "order_purchase_date date")
+        self.day_lines.merge(touched, lambda cur: cur.join(ids, "order_id", "left_anti")
+                             .unionByName(lines))
+        on_days = self.day_lines.read_for(touched).join(touched, "order_purchase_date",
+                                                        "left_semi")
+        fresh = gold.daily_sales_summary(on_days)
+        keys = touched.select(F.col("order_purchase_date").alias("sales_date"))
+        self.summary.merge(keys, lambda cur: cur.join(keys, "sales_date", "left_anti")
                            .unionByName(fresh))
 
     def start(self, orders_landing: str, items_landing: str, checkpoint: str,
