@@ -29,11 +29,11 @@ def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_manifest_of(spark, source_dir, "{" + ",".join(RAW_TABLES) + "}.parquet")
 
 
-def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every raw table written unchanged to bronze with load time and source file; returns
-    the rows written per table. A rerun writes a new run and publishes it, replacing the
-    tables readers see."""
-    wh = Warehouse(spark, new_run_dir(spark, "bronze"))
+    the rows written per table. A rerun into the same ``root`` writes a new run and
+    publishes it, replacing the bronze tables readers see."""
+    wh = Warehouse(spark, root or new_run_dir(spark, "bronze"))
     run_id = wh.new_run_id()
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     counts = ingest_bronze_run(spark, source_dir, wh, run_id, loaded_at)

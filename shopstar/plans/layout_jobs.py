@@ -14,7 +14,6 @@ from shopstar.operators.profile import column_profiles
 from shopstar.plans.layers import write_model_tables
 from shopstar.plans.model import GOLD_TABLES, RetailModel
 from shopstar.plans.pipeline import MIN_CLUSTERED_FILES, TARGET_FILE_BYTES
-from shopstar.session import new_run_dir
 from shopstar.sources.warehouse import Warehouse
 
 

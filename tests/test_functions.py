@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shopstar.functions import (
     exact_sum, humanize_label, is_bad_timestamp, parse_timestamp, rounded_half_up, tidy_name,
