@@ -1,25 +1,21 @@
 """Deterministic de-duplication.
 
 ``keep_first_per_key`` keeps, for each key, the whole row whose other columns sort first
-(column order, ascending, nulls last). It is written as a grouped ``min`` over a struct rather
-than a ``row_number`` window: the aggregate combines rows map-side before the shuffle, so a
-key that holds a large share of all rows is reduced in every task instead of landing whole in
-one task, and the answer does not depend on row order or partitioning.
+(column order, ascending, nulls last), as ``row_number() = 1`` over a window partitioned by
+the key. Spark plans that filter as a group limit on both sides of the shuffle: every task
+first keeps only its best row per key, so a key holding a large share of all rows is reduced
+map-side instead of landing whole in one task, and the answer does not depend on row order or
+partitioning (rows that tie on every column are identical).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _nulls_last(name: str) -> Column:
-    # (is_null, value) sorts non-null values first, then nulls, under struct ordering.
-    return F.struct(F.col(name).isNull().alias("n"), F.col(name).alias("v"))
-
-
 def keep_first_per_key(df: DataFrame, keys: Sequence[str],
                        order_by: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key: the row whose ``order_by`` columns sort first.
@@ -28,22 +24,11 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str],
     group. Columns keep their order and types.
     """
     keys = list(keys)
-    columns = df.columns
-    rest = [c for c in columns if c not in keys]
+    rest = [c for c in df.columns if c not in keys]
     order = list(order_by) if order_by is not None else rest
-    carried = [c for c in rest if c not in order]
-    pick = F.struct(*[_nulls_last(c).alias(f"o{i}") for i, c in enumerate(order)],
-                    *[F.col(c) for c in carried])
-    best = df.groupBy(*keys).agg(F.min(pick).alias("_best"))
-    out = []
-    for c in columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in order:
-            out.append(F.col(f"_best.o{order.index(c)}.v").alias(c))
-        else:
-            out.append(F.col(f"_best.{c}").alias(c))
-    return best.select(*out)
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return (df.withColumn("_first", F.row_number().over(window))
+            .where(F.col("_first") == 1).drop("_first"))
 
 
 def distinct_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:

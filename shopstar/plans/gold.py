@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.functions import exact_sum, humanize_label, title_case
+from shopstar.operators.dedup import keep_first_per_key
 
 DEFAULT_CALENDAR = (dt.date(2016, 1, 1), dt.date(2018, 12, 31))
 
@@ -124,11 +125,12 @@ def dim_date(spark, start: dt.date = DEFAULT_CALENDAR[0],
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     """One row per person, with city and state taken together from the record with the
-    smallest customer_id. A grouped ``min`` combines map-side, so a person with a very large
-    number of records does not overload one task."""
-    pick = F.min(F.struct("customer_id", "customer_city", "customer_state")).alias("_first")
-    return (customers.groupBy("customer_unique_id").agg(pick)
-            .select("customer_unique_id", "_first.customer_city", "_first.customer_state"))
+    smallest customer_id. The pick is a per-person group limit applied before the shuffle,
+    so a person with a very large number of records does not overload one task."""
+    first = keep_first_per_key(customers.select("customer_unique_id", "customer_id",
+                                                "customer_city", "customer_state"),
+                               ["customer_unique_id"], order_by=["customer_id"])
+    return first.select("customer_unique_id", "customer_city", "customer_state")
 
 
 def dim_product(products: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shopstar.functions import is_bad_timestamp
 from shopstar.operators.dedup import keep_first_per_key
 from shopstar.plans import silver
-from shopstar.plans.model import RetailModel
-from shopstar.session import new_run_dir
+from shopstar.plans.model import RetailModel, write_waves
+from shopstar.session import new_run_dir, run_concurrently
 from shopstar.sources.raw import read_raw
 from shopstar.sources.warehouse import Warehouse
 
@@ -41,12 +41,15 @@ def write_model_tables(spark: SparkSession, model: RetailModel, names, layer: st
     wh = warehouse or Warehouse(spark, new_run_dir(spark, layer))
     run = wh.new_run_id()
     out = {}
-    for name in names:
-        wh.write(getattr(model, name), run, layer, name)
-        out[name] = wh.read_run(run, layer, name)
-        model.use_stored(name, out[name])
+    for wave in write_waves(names):
+        frames = {name: getattr(model, name) for name in wave}
+        run_concurrently({name: (lambda n=name: wh.write(frames[n], run, layer, n))
+                          for name in wave})
+        for name in wave:
+            out[name] = wh.read_run(run, layer, name)
+            model.use_stored(name, out[name])
     wh.publish(run)
-    return wh, run, out
+    return wh, run, {name: out[name] for name in names}
 
 
 def silver_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -119,3 +119,53 @@ def approx_column_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         "table_name", "column_name", "null_count", "distinct_count", "min_value", "max_value")
     wh.write(stats, run, "audit", "approx_column_stats")
     return wh.read_run(run, "audit", "approx_column_stats")
+
+
+# Reference SQL ---------------------------------------------------------------------------
+
+# Column kinds of the eight gold tables, in table order: 's' text, anything else not text.
+GOLD_COLUMNS = {
+    "fact_orders": "order_id s, order_item_id i, customer_id s, customer_unique_id s, "
+                   "order_status s, order_purchase_timestamp t, order_purchase_date d, "
+                   "order_approved_at t, order_delivered_customer_date t, "
+                   "order_estimated_delivery_date t, customer_city s, customer_state s, "
+                   "product_id s, seller_id s, product_category s, price f, freight_value f, "
+                   "delivery_days i, is_late_delivery b",
+    "fact_payments": "order_id s, payment_sequential i, customer_id s, order_status s, "
+                     "payment_type s, payment_installments i, payment_value f, "
+                     "order_purchase_timestamp t, order_purchase_date d, customer_state s",
+    "daily_sales_summary": "sales_date d, product_category s, total_orders i, total_revenue f, "
+                           "total_freight f",
+    "dim_date": "date_key d, year i, month_number i, month_name s, quarter i, day_of_week s, "
+                "day_number i, is_weekend b",
+    "dim_customer": "customer_unique_id s, customer_city s, customer_state s",
+    "dim_product": "product_id s, product_category s, product_category_portuguese s, "
+                   "product_weight_g i, product_length_cm i, product_height_cm i, "
+                   "product_width_cm i",
+    "dim_sellers": "seller_id s, seller_city s, seller_state s",
+    "dim_order_status": "order_status s",
+}
+
+
+def _stats_sql(table: str, column: str, kind: str) -> str:
+    text = kind == "s"
+    lengths = (f"CAST(max(length({column})) AS INTEGER), avg(length({column}))" if text
+               else "CAST(NULL AS INTEGER), CAST(NULL AS DOUBLE)")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+            f"CAST(min({column}) AS VARCHAR) AS min_value, "
+            f"CAST(max({column}) AS VARCHAR) AS max_value, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS null_count, "
+            f"count(DISTINCT {column}) AS distinct_count, {lengths} FROM {table}")
+
+
+def _column_stats_sql() -> str:
+    from shopstar.plans.star_sql import with_tables
+    parts = []
+    for table, spec in GOLD_COLUMNS.items():
+        for item in spec.split(","):
+            column, kind = item.split()
+            parts.append(_stats_sql(table, column, kind))
+    return with_tables(*GOLD_COLUMNS) + "\nUNION ALL ".join(parts)
+
+
+COLUMN_STATS_SQL = _column_stats_sql()

@@ -21,6 +21,18 @@ SILVER_TABLES = ("orders", "customers", "products", "order_items", "order_paymen
 GOLD_TABLES = ("fact_orders", "fact_payments", "daily_sales_summary", "dim_date", "dim_customer",
                "dim_product", "dim_sellers", "dim_order_status")
 
+# Gold tables built from another gold table; writing that one first lets them read it.
+GOLD_DEPENDS = {"daily_sales_summary": "fact_orders", "dim_order_status": "fact_orders"}
+
+
+def write_waves(names) -> list[list[str]]:
+    """``names`` in waves: a table comes after the table it is built from, when both are
+    written; tables within a wave are independent of each other."""
+    names = list(names)
+    first = [n for n in names if GOLD_DEPENDS.get(n) not in names]
+    later = [n for n in names if n not in first]
+    return [w for w in (first, later) if w]
+
 
 class RetailModel:
     """Silver and gold frames over a set of raw frames keyed by raw table name."""

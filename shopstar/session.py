@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def build_session(master: str = "local[*]", app: str = "shopstar",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -52,3 +57,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/shopstar/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from a thread pool, so their jobs share the cluster
+    instead of queueing one after another; small jobs (a dimension, a lookup table) then
+    overlap with large ones. Returns results by task name; the first failure is raised after
+    every task has finished, so no write is left running unobserved."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    results: dict[str, T] = {}
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except BaseException as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results

@@ -59,8 +59,10 @@ def test_distinct_rows_treats_nulls_as_equal_and_can_ignore_columns(spark):
 
 
 def test_hot_key_is_combined_before_the_shuffle(spark):
-    df = spark.range(20000).select(F.lit("hot").alias("k"), F.col("id").cast("string")
-                                   .alias("v"))
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id").cast("string").alias("v"))
     plan = keep_first_per_key(df, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
-    assert keep_first_per_key(df, ["k"]).first()["v"] == "0"
+    before_shuffle = plan[plan.index("Exchange"):]
+    assert "WindowGroupLimit" in before_shuffle
+    assert keep_first_per_key(df, ["k"]).where("k = 'hot'").first()["v"] == "0"

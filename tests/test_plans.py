@@ -48,4 +48,5 @@ def test_facts_meet_only_after_aggregation(model):
 
 def test_dedup_and_person_pick_combine_before_the_shuffle(model):
     for df in (model.orders, model.dim_customer):
-        assert "partial_min" in plan_of(df)
+        plan = plan_of(df)
+        assert "WindowGroupLimit" in plan[plan.index("Exchange"):]
