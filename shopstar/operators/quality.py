@@ -1,7 +1,7 @@
 """Declarative data-quality checks. Each returns a small DataFrame of observed numbers and a
-verdict; rules over one table share one aggregate, so a table is scanned once per suite.
+result; rules over one table share one aggregate, so a table is scanned once per suite.
 
-Verdicts are ``PASS``, ``WARN`` and ``FAIL``.
+Results are ``PASS``, ``WARN`` and ``FAIL``.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def row_count_checks(tables: Mapping[str, DataFrame], minimums: Mapping[str, int
 def total_gap_check(left: DataFrame, right: DataFrame, column: str, tolerance: float = 1.0,
                     prefix: tuple[str, str] = ("left", "right")) -> DataFrame:
     """One row: both exact totals rounded half up to 2 places, their absolute difference and
-    a verdict (PASS when strictly below ``tolerance``; a null total fails)."""
+    a result (PASS when strictly below ``tolerance``; a null total fails)."""
     def total(df: DataFrame, alias: str) -> DataFrame:
         return df.agg(F.round(F.sum(F.col(column).cast(MONEY_DECIMAL)), 2).alias(alias))
 

@@ -30,7 +30,8 @@ PRIMARY_KEYS = {
     "dim_order_status": ["order_status"],
 }
 
-# Minimum rows per gold table, sized for the original marketplace data (about 100,000 orders).
+# Default minimum rows per gold table, sized for a marketplace of about 100,000 orders; pass
+# minimums that fit the data being loaded.
 DEFAULT_MINIMUMS = {
     "fact_orders": 100_000, "fact_payments": 90_000, "dim_customer": 90_000,
     "dim_product": 30_000, "dim_sellers": 3_000, "dim_date": 1_000, "dim_order_status": 5,

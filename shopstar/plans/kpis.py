@@ -67,7 +67,8 @@ def _ratio(num: str, den: str):
 
 def kpi_measures(with_payments: bool = True, status_free_delivery: bool = False) -> dict:
     """The seven KPIs (six without payments). With ``status_free_delivery`` the delivery rate's
-    numerator ignores a status slice, as the original formula defines it."""
+    numerator ignores a status slice: delivered orders of the whole (otherwise filtered) fact
+    over the slice's orders, so the rate can exceed 1 when sliced by status."""
     delivered = DELIVERED_ANY_STATUS if status_free_delivery else DELIVERED
     m = {
         "total_revenue": Measure({"revenue": REVENUE}, lambda c: c["revenue"]),
