@@ -46,6 +46,7 @@ class RetailModel:
         self.raw = dict(raw)
         self.calendar = calendar
         self._given = dict(silver_tables or {})
+        self._stored: set[str] = set()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> RetailModel:
@@ -131,7 +132,13 @@ class RetailModel:
 
     @cached_property
     def dim_order_status(self) -> DataFrame:
-        return gold.dim_order_status(self.fact_orders)
+        if "fact_orders" in self._stored:
+            return gold.dim_order_status(self.fact_orders)
+        # Every order with a buyer record has at least one fact_orders row (the item-0 row
+        # when it has no lines), so its status domain is that of those orders; this skips the
+        # line and product joins that building fact_orders would repeat.
+        return gold.dim_order_status(self.orders.join(
+            self.customers.select("customer_id"), "customer_id", "left_semi"))
 
     def use_stored(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from a stored copy from now on, so every table derived from it
@@ -140,6 +147,7 @@ class RetailModel:
         if name not in SILVER_TABLES and name not in GOLD_TABLES:
             raise KeyError(name)
         self.__dict__[name] = df
+        self._stored.add(name)
 
     def silver_tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SILVER_TABLES}
