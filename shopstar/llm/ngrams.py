@@ -170,7 +170,7 @@ def _links(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
 
 
 def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
-                     text_col: str = "text", block_sets: int = 200) -> DataFrame:
+                     text_col: str = "text", block_sets: int = 100) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` / 100 or more.
 
     Words are runs without ASCII white space, A-Z lower-cased. A text of fewer than ``n`` words is
