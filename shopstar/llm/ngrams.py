@@ -33,8 +33,8 @@ from shopstar.llm.trie import LinkTrie
 
 _U = np.uint64
 
-HASHED = "batch long, range int, docs binary, grams binary"
-SETS = "node long, size long, rare int, grams array<long>"
+HASHED = "batch long, range int, docs binary, grams binary, counts binary"
+SETS = "doc_id long, size long, node long, rare int, grams array<long>"
 
 
 def hashed_ngrams(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -61,18 +61,26 @@ def _fingerprint(grams: np.ndarray) -> int:
                           signed=True)
 
 
-def _hash_batches(docs: DataFrame, n: int, ranges: int, batch_docs: int = 2048,
+def _per_doc(owner: np.ndarray, docs: int) -> bytes:
+    return np.bincount(owner, minlength=docs).astype("<u4").tobytes()
+
+
+def _hash_batches(docs: DataFrame, n: int, ranges: int, batch_docs: int = 8192,
                   batch_grams: int = 4_000_000) -> DataFrame:
-    """Per batch: a header row (range -1: ids, sizes, fingerprints) and a row for each hash range."""
+    """Per batch: a header row (range -1: ids, sizes, fingerprints) and a row for each hash range.
+
+    A range's row holds how many of its n-grams each document has, then the low bits of these. A batch
+    is named by its content, so parts of different batches can't be taken for one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        number = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32  # names equal batches apart
         ids, sets, held = [], [], 0
 
         def rows() -> pa.RecordBatch:
             sizes = np.array([len(s) for s in sets], np.int64)
             grams = np.concatenate(sets)
-            owner = np.repeat(np.arange(len(sets)), sizes).astype("<u2")
+            owner = np.repeat(np.arange(len(sets)), sizes)
             place = ((grams >> _U(32)) * _U(ranges)) >> _U(32)
             order = np.argsort(place.astype(np.uint16 if ranges < 65536 else np.int64),
                                kind="stable")
@@ -82,13 +90,15 @@ def _hash_batches(docs: DataFrame, n: int, ranges: int, batch_docs: int = 2048,
             head = np.stack([np.array([i or 0 for i in ids], np.int64), known, sizes,
                              np.array([_fingerprint(s) for s in sets], np.int64)])
             used = [r for r in range(ranges) if cuts[r] < cuts[r + 1]]
+            name = _fingerprint(np.append(head.ravel(), number))
             return pa.RecordBatch.from_arrays([
-                pa.array([number] * (len(used) + 1), pa.int64()),
+                pa.array([name] * (len(used) + 1), pa.int64()),
                 pa.array([-1, *used], pa.int32()),
-                pa.array([head.tobytes(), *(owner[cuts[r]:cuts[r + 1]].tobytes() for r in used)],
-                         pa.binary()),
+                pa.array([head.tobytes(), *(_per_doc(owner[cuts[r]:cuts[r + 1]], len(sets))
+                                            for r in used)], pa.binary()),
                 pa.array([b"", *(low[cuts[r]:cuts[r + 1]].tobytes() for r in used)], pa.binary()),
-            ], names=["batch", "range", "docs", "grams"])
+                pa.nulls(len(used) + 1, pa.binary()),
+            ], names=["batch", "range", "docs", "grams", "counts"])
 
         for batch in slices(batches, 128):
             found = hashed_ngrams(batch.column(1).to_pylist(), n)
@@ -105,43 +115,52 @@ def _hash_batches(docs: DataFrame, n: int, ranges: int, batch_docs: int = 2048,
 
 
 def _shared_grams(frame: pd.DataFrame) -> pd.DataFrame:
-    """One hash range of all batches: the n-grams found in several documents, with their counts."""
+    """One hash range of all batches: the n-grams found in several documents.
+
+    ``counts`` becomes the number of documents on a logarithmic scale, enough to order n-grams by it.
+    Headers pass through.
+    """
+    if frame["range"].iloc[0] < 0:
+        return frame
     sizes = frame["grams"].map(len).to_numpy() // 4
     grams = np.frombuffer(b"".join(frame["grams"]), "<u4")
     _, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    counts = counts[which]
+    scale = np.minimum(8 * np.log2(counts), 255).astype(np.uint8)[which]
     rows, start = [], 0
-    for batch, docs, size in zip(frame["batch"], frame["docs"], sizes):
-        count = counts[start:start + size]
-        keep = count > 1
+    for batch, place, docs, size in zip(frame["batch"], frame["range"], frame["docs"], sizes):
+        own = scale[start:start + size]
+        keep = own > 0
         if keep.any():
-            rows.append((batch, int(frame["range"].iloc[0]),
-                         np.frombuffer(docs, "<u2")[keep].tobytes(),
-                         grams[start:start + size][keep].tobytes(),
-                         count[keep].astype("<u4").tobytes()))
+            docs = np.frombuffer(docs, "<u4")
+            owner = np.repeat(np.arange(len(docs)), docs)
+            rows.append((batch, place, _per_doc(owner[keep], len(docs)),
+                         grams[start:start + size][keep].tobytes(), own[keep].tobytes()))
         start += size
-    return pd.DataFrame(rows, columns=["batch", "range", "docs", "grams", "counts"])
+    return pd.DataFrame(rows, columns=frame.columns)
 
 
 def _candidate_sets(percent: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        """One batch: the sets whose prefix has n-grams of other documents, rare ones first."""
-        head = frame[frame["range"] == -1]
-        rest = frame[frame["range"] >= 0]
-        if rest.empty:
-            return pd.DataFrame([], columns=["node", "size", "rare", "grams"])
-        _, _, sizes, nodes = np.frombuffer(head["docs"].iloc[0], np.int64).reshape(4, -1)
-        docs = np.frombuffer(b"".join(rest["docs"]), "<u2")
-        places = np.repeat(rest["range"].to_numpy(np.int64), rest["docs"].map(len) // 2)
-        grams = (places << 32) + np.frombuffer(b"".join(rest["grams"]), "<u4")
-        counts = np.frombuffer(b"".join(rest["counts"]), "<u4")
-        order = np.lexsort((grams, counts, docs))
+        """One batch: every document, with its shared n-grams if some are in its prefix."""
+        head, rest = frame[frame["range"] == -1], frame[frame["range"] >= 0]
+        if len(head) != 1:
+            raise RuntimeError("documents came in another order when they were read again; "
+                               "write them to files first")
+        ids, known, sizes, nodes = np.frombuffer(head["docs"].iloc[0], np.int64).reshape(4, -1)
+        grams = np.frombuffer(b"".join(rest["grams"]), "<u4")
+        places = np.repeat(rest["range"].to_numpy(np.int64), rest["grams"].map(len) // 4)
+        grams = (places << 32) + grams
+        docs = np.concatenate([np.repeat(np.arange(len(ids)), np.frombuffer(d, "<u4"))
+                               for d in rest["docs"]] or [np.empty(0, np.int64)])
+        order = np.lexsort((grams, np.frombuffer(b"".join(rest["counts"]), np.uint8), docs))
         cuts = np.searchsorted(docs[order], np.arange(len(sizes) + 1))
         prefix = sizes - -(-percent * sizes // 100) + 1
         rare = prefix - (sizes - np.diff(cuts))  # of the prefix, n-grams found elsewhere
-        rows = [(nodes[i], sizes[i], rare[i], grams[order[cuts[i]:cuts[i + 1]]])
-                for i in np.flatnonzero((rare > 0) & (np.diff(cuts) > 0))]
-        return pd.DataFrame(rows, columns=["node", "size", "rare", "grams"])
+        return pd.DataFrame({
+            "doc_id": pd.arrays.IntegerArray(ids.copy(), known == 0),
+            "size": sizes, "node": nodes, "rare": rare,
+            "grams": [grams[order[cuts[i]:cuts[i + 1]]] if rare[i] > 0 and cuts[i] < cuts[i + 1]
+                      else None for i in range(len(ids))]})
     return run
 
 
@@ -178,16 +197,15 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     n_shingles and component_id, the smallest id reachable by links, the row's own included. Rows
     that share an id are judged apart; rows without an id link others but are no component's id.
     """
-    spark = docs.sparkSession
-    ranges = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hashed = stored(_hash_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                                              utf8(text_col).alias("text")), n, ranges), "ngrams")
-    shared = hashed.where("range >= 0").groupBy("range").applyInPandas(
-        _shared_grams, HASHED + ", counts binary")
-    heads = hashed.where("range = -1")
-    found = shared.unionByName(heads, allowMissingColumns=True)
-    candidates = found.groupBy("batch").applyInPandas(_candidate_sets(percent), SETS)
-    sets = stored(candidates.groupBy("node").agg(
+    ranges = max(64, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hashed = _hash_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                                       utf8(text_col).alias("text")), n, ranges)
+    # headers are dealt by batch, as each alone would make a group of all
+    place = F.when(F.col("range") < 0, F.col("batch")).otherwise(F.col("range"))
+    shared = hashed.groupBy(place.alias("place"), F.col("range") < 0).applyInPandas(
+        _shared_grams, HASHED)
+    judged = stored(shared.groupBy("batch").applyInPandas(_candidate_sets(percent), SETS), "ngrams")
+    sets = stored(judged.where("grams is not null").groupBy("node").agg(
         F.any_value("size").alias("size"), F.any_value("rare").alias("rare"),
         F.any_value("grams").alias("grams")), "ngram-sets")
 
@@ -205,7 +223,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     large = members.where("blocks > 1")
     if not large.isEmpty():
         links = stored(links.union(_across(large, sets, links, percent)), "ngram-links")
-    return _labelled(heads, connected_components(links))
+    return _labelled(judged, connected_components(links))
 
 
 def _across(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
@@ -236,20 +254,11 @@ def _across(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -
     return more.union(rest)
 
 
-def _labelled(heads: DataFrame, roots: DataFrame) -> DataFrame:
+def _labelled(judged: DataFrame, roots: DataFrame) -> DataFrame:
     """Every document with its set's size and the smallest id of its component."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for head in batch.column(0).to_pylist():
-                ids, known, sizes, nodes = np.frombuffer(head, np.int64).reshape(4, -1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, mask=known == 0), pa.array(sizes), pa.array(nodes)],
-                    names=["doc_id", "n_shingles", "node"])
-
-    docs = heads.select("docs").mapInArrow(run, "doc_id long, n_shingles long, node long")
-    docs = stored(docs.join(roots, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
-        .alias("root")), "ngram-roots")
+    docs = stored(judged.select("doc_id", "size", "node").join(roots, "node", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("root")), "ngram-roots")
     smallest = stored(docs.where("root is not null").groupBy("root").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "ngram-smallest")
