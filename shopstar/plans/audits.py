@@ -28,7 +28,7 @@ def gold_census_of(model: RetailModel) -> DataFrame:
         return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
                       F.lit(None).cast("bigint").alias("distinct_orders"))
 
-    return _union([facts("fact_orders", model.fact_orders),
+    return _union([facts("fact_orders", model.order_lines),
                    facts("fact_payments", model.fact_payments),
                    dims("dim_customer", model.dim_customer), dims("dim_product", model.dim_product),
                    dims("dim_sellers", model.dim_sellers), dims("dim_date", model.dim_date)])
@@ -57,9 +57,9 @@ def status_domain_audit_of(model: RetailModel) -> DataFrame:
     values = domain.select(F.lit("1. dim_order_status values").alias("test"), "order_status",
                            F.lit(None).cast("string").alias("cnt"))
     return _union([values,
-                   orphans("2. Orphan in fact_orders", model.fact_orders),
+                   orphans("2. Orphan in fact_orders", model.order_lines),
                    orphans("3. Orphan in fact_payments", model.fact_payments),
-                   nulls("4. NULL status fact_orders", model.fact_orders),
+                   nulls("4. NULL status fact_orders", model.order_lines),
                    nulls("5. NULL status fact_payments", model.fact_payments)])
 
 
@@ -69,7 +69,7 @@ def status_domain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_drill_across_of(model: RetailModel) -> DataFrame:
     """Each fact aggregated by status first, then matched on equal status (null unmatched)."""
-    orders = model.fact_orders.groupBy("order_status").agg(
+    orders = model.order_lines.groupBy("order_status").agg(
         F.countDistinct("order_id").alias("order_count"),
         exact_sum("price").alias("item_revenue"))
     pays = model.fact_payments.groupBy(F.col("order_status").alias("_status")).agg(
@@ -145,37 +145,6 @@ def orphan_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL ---------------------------------------------------------------------------
 
-GOLD_CENSUS_SQL = with_tables("fact_orders", "fact_payments", "dim_customer", "dim_product",
-                              "dim_sellers", "dim_date") + """
-SELECT 'fact_orders' AS table_name, count(*) AS rows, count(DISTINCT order_id) AS distinct_orders FROM fact_orders
-UNION ALL SELECT 'fact_payments', count(*), count(DISTINCT order_id) FROM fact_payments
-UNION ALL SELECT 'dim_customer', count(*), NULL FROM dim_customer
-UNION ALL SELECT 'dim_product', count(*), NULL FROM dim_product
-UNION ALL SELECT 'dim_sellers', count(*), NULL FROM dim_sellers
-UNION ALL SELECT 'dim_date', count(*), NULL FROM dim_date"""
-
-STATUS_DOMAIN_AUDIT_SQL = with_tables("fact_orders", "fact_payments", "dim_order_status") + """
-SELECT '1. dim_order_status values' AS test, order_status, CAST(NULL AS VARCHAR) AS cnt FROM dim_order_status
-UNION ALL SELECT '2. Orphan in fact_orders', order_status, CAST(count(*) AS VARCHAR) FROM fact_orders
-  WHERE order_status IS NOT NULL AND order_status NOT IN (SELECT order_status FROM dim_order_status)
-  GROUP BY order_status
-UNION ALL SELECT '3. Orphan in fact_payments', order_status, CAST(count(*) AS VARCHAR) FROM fact_payments
-  WHERE order_status IS NOT NULL AND order_status NOT IN (SELECT order_status FROM dim_order_status)
-  GROUP BY order_status
-UNION ALL SELECT '4. NULL status fact_orders', 'null_count',
-  CAST(count(*) FILTER (WHERE order_status IS NULL) AS VARCHAR) FROM fact_orders
-UNION ALL SELECT '5. NULL status fact_payments', 'null_count',
-  CAST(count(*) FILTER (WHERE order_status IS NULL) AS VARCHAR) FROM fact_payments"""
-
-STATUS_DRILL_ACROSS_SQL = with_tables("fact_orders", "fact_payments") + f"""
-, o AS (SELECT order_status, count(DISTINCT order_id) AS order_count,
-    {money_sum_sql('price')} AS item_revenue FROM fact_orders GROUP BY order_status),
-p AS (SELECT order_status, count(*) AS payment_count, {money_sum_sql('payment_value')}
-    AS payment_total FROM fact_payments GROUP BY order_status)
-SELECT coalesce(o.order_status, p.order_status) AS order_status, o.order_count, o.item_revenue,
-  p.payment_count, p.payment_total FROM o FULL JOIN p ON o.order_status = p.order_status"""
-
-
 def _bad_ts_sql(table: str, column: str) -> str:
     return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS raw_value, "
             f"count(*) AS row_count FROM {table} WHERE {column} IS NOT NULL AND "

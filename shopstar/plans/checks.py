@@ -334,49 +334,3 @@ CHECK_ROW_COUNTS_SQL = _GOLD + "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({m} AS BIGINT) AS min_expected, "
     f"CASE WHEN count(*) >= {m} THEN 'PASS' ELSE 'FAIL' END AS result FROM {t}"
     for t, m in DEFAULT_MINIMUMS.items())
-
-CHECK_RECONCILIATION_SQL = _GOLD + """, s AS (
-  SELECT (SELECT round(sum(CAST(price AS DECIMAL(38,6))), 2) FROM silver_order_items) AS sp,
-         (SELECT round(sum(CAST(price AS DECIMAL(38,6))), 2) FROM fact_orders) AS gp,
-         (SELECT round(sum(CAST(payment_value AS DECIMAL(38,6))), 2) FROM silver_order_payments) AS sy,
-         (SELECT round(sum(CAST(payment_value AS DECIMAL(38,6))), 2) FROM fact_payments) AS gy)
-SELECT CAST(sp AS DOUBLE) AS silver_price, CAST(gp AS DOUBLE) AS gold_price,
-  CAST(abs(sp - gp) AS DOUBLE) AS price_difference,
-  CASE WHEN abs(sp - gp) < 1 THEN 'PASS' ELSE 'FAIL' END AS revenue_check,
-  CAST(sy AS DOUBLE) AS silver_payments, CAST(gy AS DOUBLE) AS gold_payments,
-  CAST(abs(sy - gy) AS DOUBLE) AS payment_difference,
-  CASE WHEN abs(sy - gy) < 1 THEN 'PASS' ELSE 'FAIL' END AS payment_check FROM s"""
-
-QUALITY_REPORT_SQL = CHECK_PRIMARY_KEYS_SQL.replace(_GOLD, _GOLD + ", pk AS (", 1) + """),
-nl AS (""" + "\nUNION ALL ".join(_null_sql(*r) for r in _NULL_RULES) + """),
-fk AS (SELECT * FROM (""" + "\nUNION ALL ".join(
-    f"SELECT '{label}' AS relationship, count(*) AS orphan_rows FROM {f} x "
-    f"WHERE {fc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} y WHERE y.{dk} = x.{fc})"
-    for label, f, fc, d, dk in FOREIGN_KEYS) + """)),
-rg AS (""" + "\nUNION ALL ".join(
-    f"SELECT '{n}' AS check_name, count(*) FILTER (WHERE {p}) AS count, "
-    f"CASE WHEN count(*) FILTER (WHERE {p}) = 0 THEN 'PASS' ELSE '{s}' END AS result FROM {t}"
-    for n, t, p, s in _RANGE_SQL) + """),
-rc AS (""" + "\nUNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count, {m} AS min_expected, "
-    f"CASE WHEN count(*) >= {m} THEN 'PASS' ELSE 'FAIL' END AS result FROM {t}"
-    for t, m in DEFAULT_MINIMUMS.items()) + """),
-s AS (
-  SELECT (SELECT round(sum(CAST(price AS DECIMAL(38,6))), 2) FROM silver_order_items) AS sp,
-         (SELECT round(sum(CAST(price AS DECIMAL(38,6))), 2) FROM fact_orders) AS gp,
-         (SELECT round(sum(CAST(payment_value AS DECIMAL(38,6))), 2) FROM silver_order_payments) AS sy,
-         (SELECT round(sum(CAST(payment_value AS DECIMAL(38,6))), 2) FROM fact_payments) AS gy)
-SELECT 'primary_key' AS suite, table_name AS "check", '0' AS target,
-  CAST(total_rows - distinct_keys AS VARCHAR) AS observed,
-  CASE WHEN total_rows = distinct_keys THEN 'PASS' ELSE 'FAIL' END AS status FROM pk
-UNION ALL SELECT 'nulls', check_column, CASE WHEN check_column = 'fact_orders.price' THEN '<5' ELSE '0' END,
-  CASE WHEN check_column = 'fact_orders.price' THEN CAST(CAST(null_pct AS DOUBLE) AS VARCHAR)
-  ELSE CAST(null_count AS VARCHAR) END, result FROM nl
-UNION ALL SELECT 'foreign_key', relationship, '0', CAST(orphan_rows AS VARCHAR),
-  CASE WHEN orphan_rows = 0 THEN 'PASS' ELSE 'FAIL' END FROM fk
-UNION ALL SELECT 'range', check_name, '0', CAST(count AS VARCHAR), result FROM rg
-UNION ALL SELECT 'row_count', table_name, '>=' || min_expected, CAST(row_count AS VARCHAR), result FROM rc
-UNION ALL SELECT 'reconciliation', 'revenue', '<1', CAST(CAST(abs(sp - gp) AS DOUBLE) AS VARCHAR),
-  CASE WHEN abs(sp - gp) < 1 THEN 'PASS' ELSE 'FAIL' END FROM s
-UNION ALL SELECT 'reconciliation', 'payments', '<1', CAST(CAST(abs(sy - gy) AS DOUBLE) AS VARCHAR),
-  CASE WHEN abs(sy - gy) < 1 THEN 'PASS' ELSE 'FAIL' END FROM s"""

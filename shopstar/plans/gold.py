@@ -44,7 +44,7 @@ def delivery_metrics(df: DataFrame) -> DataFrame:
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                products: DataFrame) -> DataFrame:
+                products: DataFrame | None = None) -> DataFrame:
     """One row per silver line of each order that has a buyer record, or one row with
     ``order_item_id`` 0 for an order without lines.
 
@@ -52,30 +52,31 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     rather than one outer join: adaptive execution can split a skewed partition on either
     side of an inner join, so an order or product holding a large share of the lines is
     spread over several tasks. Both joins read the same two shuffles by order_id. The
-    result then meets the buyers (by customer_id) and the products (by product_id, where the
-    lines are the splittable left side).
+    lines meet the products first, so orders without lines take no part in that join; the
+    result then meets the buyers. Without ``products`` that join and the column
+    ``product_category`` are left out, for uses that don't need the category.
     """
     lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                          "freight_value")
     buyers = customers.select("customer_id", "customer_unique_id", "customer_city",
                               "customer_state")
-    categories = products.select("product_id", "product_category_name_english")
+    columns = [c for c in FACT_ORDERS_COLUMNS if products is not None or c != "product_category"]
+    if products is not None:
+        category = humanize_label("product_category_name_english").alias("product_category")
+        lines = lines.join(products.select("product_id", category), "product_id", "left")
     with_lines = orders.join(lines, "order_id", "inner")
-    without_lines = orders.join(lines.select("order_id"), "order_id", "left_anti").withColumns({
+    without_lines = orders.join(items.select("order_id"), "order_id", "left_anti").withColumns({
         "order_item_id": F.lit(0),
         "product_id": F.lit(None).cast("string"),
         "seller_id": F.lit(None).cast("string"),
         "price": F.lit(None).cast("double"),
         "freight_value": F.lit(None).cast("double"),
+        **({"product_category": F.lit(None).cast("string")} if products is not None else {}),
     })
     joined = (with_lines.unionByName(without_lines)
               .join(buyers, "customer_id", "inner")
-              .join(categories, "product_id", "left")
-              .withColumns({
-                  "order_purchase_date": F.to_date("order_purchase_timestamp"),
-                  "product_category": humanize_label("product_category_name_english"),
-              }))
-    return delivery_metrics(joined).select(*FACT_ORDERS_COLUMNS)
+              .withColumn("order_purchase_date", F.to_date("order_purchase_timestamp")))
+    return delivery_metrics(joined).select(*columns)
 
 
 def fact_payments(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ RELATIONSHIPS = (
 def retail_star(model: RetailModel) -> Star:
     """The gold star: two facts, five dimensions, seven relationships."""
     return Star(
-        facts={"fact_orders": model.fact_orders, "fact_payments": model.fact_payments},
+        facts={"fact_orders": model.order_lines, "fact_payments": model.fact_payments},
         dimensions={"dim_date": model.dim_date, "dim_order_status": model.dim_order_status,
                     "dim_customer": model.dim_customer, "dim_product": model.dim_product,
                     "dim_sellers": model.dim_sellers},

@@ -3,7 +3,6 @@ table previews."""
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,8 @@ from shopstar.sources.warehouse import Warehouse
 def landing_manifest_of(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Files directly in ``folder``: bare name and size in MiB rounded half up to 2 places."""
     files = list_files(spark, folder, glob)
-    mib = F.round(F.col("length").cast("decimal(38,0)") / F.lit(1048576), 2)
-    return files.select("file_name", mib.cast("double").alias("size_mib"))
+    hundredths = F.expr("(length * 100 + 524288) div 1048576")
+    return files.select("file_name", (hundredths / 100).alias("size_mib"))
 
 
 def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,8 +34,7 @@ def ingest_bronze(spark: SparkSession, source_dir: str, root: str | None = None)
     publishes it, replacing the bronze tables readers see."""
     wh = Warehouse(spark, root or new_run_dir(spark, "bronze"))
     run_id = wh.new_run_id()
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    counts = ingest_bronze_run(spark, source_dir, wh, run_id, loaded_at)
+    counts = ingest_bronze_run(spark, source_dir, wh, run_id, wh.started(run_id))
     wh.publish(run_id)
     return counts
 

@@ -106,6 +106,13 @@ class RetailModel:
     def fact_orders(self) -> DataFrame:
         return gold.fact_orders(self.orders, self.customers, self.order_items, self.products)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """fact_orders for uses that need no product category: built without the product join."""
+        if "fact_orders" in self._stored:
+            return self.fact_orders
+        return gold.fact_orders(self.orders, self.customers, self.order_items)
+
     @cached_property
     def fact_payments(self) -> DataFrame:
         return gold.fact_payments(self.order_payments, self.orders, self.customers)

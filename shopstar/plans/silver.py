@@ -69,9 +69,3 @@ def silver_order_reviews(raw_reviews: DataFrame) -> DataFrame:
 def silver_geolocation(raw_geolocation: DataFrame) -> DataFrame:
     """Exact repeats dropped; wrong coordinates are kept as they are."""
     return distinct_rows(raw_geolocation)
-
-
-def unparseable_time_count(raw_orders: DataFrame) -> F.Column:
-    """Aggregate expression: number of non-null milestone values that fail to parse."""
-    from shopstar.functions import is_bad_timestamp
-    return sum((F.count_if(is_bad_timestamp(c)) for c in ORDER_TIME_COLUMNS), F.lit(0))

@@ -65,14 +65,19 @@ def add_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
     write_text_file(spark, f"{folder}/{name}", text)
 
 
-def latest_marker(spark: SparkSession, folder: str) -> str | None:
-    """The text of the marker with the greatest name in ``folder`` (None when empty)."""
+def marker_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the markers in ``folder``, oldest first."""
     fs, hpath = _hadoop_fs(spark, folder)
     if not fs.exists(hpath):
-        return None
+        return []
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    names = [n for n in names if ".tmp-" not in n]
-    return read_text_file(spark, f"{folder}/{max(names)}") if names else None
+    return sorted(n for n in names if ".tmp-" not in n)
+
+
+def latest_marker(spark: SparkSession, folder: str) -> str | None:
+    """The text of the newest marker in ``folder`` (None when empty)."""
+    names = marker_names(spark, folder)
+    return read_text_file(spark, f"{folder}/{names[-1]}") if names else None
 
 
 class Warehouse:
@@ -99,10 +104,6 @@ class Warehouse:
         writer.save(path)
         return path
 
-    def write_sql(self, query: str, run_id: str, layer: str, name: str) -> str:
-        """Replace a table of a run with the result of a SQL query (its rows and schema)."""
-        return self.write(self.spark.sql(query), run_id, layer, name)
-
     def is_complete(self, run_id: str, layer: str, name: str) -> bool:
         """True once the table's write committed (the committer's success marker exists)."""
         return path_exists(self.spark, f"{self.table_path(run_id, layer, name)}/_SUCCESS")
@@ -119,13 +120,29 @@ class Warehouse:
     def published_run(self) -> str | None:
         return latest_marker(self.spark, f"{self.root}/{POINTER}")
 
+    def started(self, run_id: str) -> dt.datetime:
+        """When a run first asked for its time, to the second and with its time zone; a resumed run
+        gets the same time again."""
+        path = f"{self.root}/started/{run_id}"
+        if not path_exists(self.spark, path):
+            write_text_file(self.spark, path,
+                            dt.datetime.now(dt.timezone.utc).replace(microsecond=0).isoformat())
+        return dt.datetime.fromisoformat(read_text_file(self.spark, path))
+
+    def run_holding(self, layer: str, name: str) -> str:
+        """The newest published run that wrote this table: a run that replaces some tables leaves the
+        others as they were."""
+        folder = f"{self.root}/{POINTER}"
+        for marker in reversed(marker_names(self.spark, folder)):
+            run_id = read_text_file(self.spark, f"{folder}/{marker}")
+            if self.is_complete(run_id, layer, name):
+                return run_id
+        raise FileNotFoundError(f"no published {layer}.{name} under {self.root}")
+
     def read(self, layer: str, name: str, columns: list[str] | None = None,
              limit: int | None = None) -> DataFrame:
         """A published table; optional projection and preview limit."""
-        run_id = self.published_run()
-        if run_id is None:
-            raise FileNotFoundError(f"nothing published under {self.root}")
-        df = self.read_run(run_id, layer, name)
+        df = self.read_run(self.run_holding(layer, name), layer, name)
         if columns:
             df = df.select(*columns)
         if limit is not None:

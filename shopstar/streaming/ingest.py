@@ -25,7 +25,7 @@ def ingest_new_files_run(spark: SparkSession, landing: str, bronze: str, checkpo
     """One ingestion run: every file landed under ``landing/<table>/`` and not yet loaded is
     appended to ``bronze/<table>`` with ``_ingestion_timestamp`` (this run's start) and
     ``_source_file`` (the file's bare name)."""
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     for t in tables:
         reader = spark.readStream.schema(RAW_SCHEMAS[t])
         if max_files_per_trigger:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from shopstar.operators.dedup import keep_first_per_key
 from shopstar.operators.merge import BucketedTable
@@ -57,6 +57,9 @@ DAY_LINE_SCHEMA = StructType([StructField("order_purchase_date", DateType())]).a
     "order_id", "string").add("order_item_id", "integer").add("product_category", "string").add(
     "price", "double").add("freight_value", "double")
 
+ORDER_DAY_SCHEMA = StructType([StructField("order_id", StringType()),
+                               StructField("order_purchase_date", DateType())])
+
 
 class StreamingDailySales:
     """The daily sales summary maintained from streams of order rows and order lines.
@@ -67,7 +70,8 @@ class StreamingDailySales:
     purchase day. Each micro-batch merges into the order or line state, rebuilds the fact
     lines of just the orders it names, moves them into their day buckets (an order whose
     winning row changed can leave one day for another), and recomputes the summary rows of
-    exactly the days touched. Every read is limited to the buckets of the batch's orders or
+    exactly the days touched. The day each order is counted on is recorded last, so a batch that
+    is replayed after a crash still knows the day to take the order from. Every read is limited to the buckets of the batch's orders or
     days, so a batch costs in proportion to its own size, not to the history.
     """
 
@@ -80,6 +84,8 @@ class StreamingDailySales:
                                     ["order_id"], buckets)
         self.items = BucketedTable(spark, f"{root}/order_items", RAW_SCHEMAS["order_items"],
                                    ["order_id"], buckets)
+        self.order_days = BucketedTable(spark, f"{root}/order_days", ORDER_DAY_SCHEMA,
+                                        ["order_id"], buckets)
         self.day_lines = BucketedTable(spark, f"{root}/day_lines", DAY_LINE_SCHEMA,
                                        ["order_purchase_date"], buckets)
         self.summary = BucketedTable(spark, f"{root}/daily_sales_summary", SUMMARY_SCHEMA,
@@ -89,35 +95,33 @@ class StreamingDailySales:
         return silver.parse_order_times(
             self.orders.read_for(ids).join(ids, "order_id", "left_semi"))
 
-    def _days_of(self, ids: DataFrame) -> list:
-        """Purchase days of the given orders in the current state (one per day, bounded by
-        the calendar, so the list is small)."""
-        return self._orders_of(ids).select(
-            F.to_date("order_purchase_timestamp").alias("d")).distinct().collect()
-
     def merge_orders(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*RAW_SCHEMAS["shop_orders"].fieldNames())
         ids = rows.select("order_id").distinct()
-        before = self._days_of(ids)
         self.orders.merge(ids, lambda cur: keep_first_per_key(cur.unionByName(rows),
                                                               ["order_id"]), batch_id)
-        self._refresh(ids, before)
+        self._refresh(ids)
 
     def merge_items(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*RAW_SCHEMAS["order_items"].fieldNames())
         ids = rows.select("order_id").distinct()
         self.items.merge(ids, lambda cur: keep_first_per_key(
             cur.unionByName(rows), ["order_id", "order_item_id"]), batch_id)
-        self._refresh(ids, [])
+        self._refresh(ids)
 
-    def _refresh(self, ids: DataFrame, days_before: list) -> None:
+    def _refresh(self, ids: DataFrame) -> None:
         """Replace the day lines of orders ``ids`` and recompute every day they touch."""
         orders = self._orders_of(ids)
         items = self.items.read_for(ids).join(ids, "order_id", "left_semi")
         lines = (gold.fact_orders(orders, self.customers, items, self.products)
                  .where(F.col("product_category").isNotNull())
                  .select(*DAY_LINE_SCHEMA.fieldNames()))
-        days = sorted({r[0] for r in days_before + self._days_of(ids) if r[0] is not None})
+        now = orders.select("order_id", F.to_date("order_purchase_timestamp")
+                            .alias("order_purchase_date"))
+        before = self.order_days.read_for(ids).join(ids, "order_id", "left_semi")
+        # one row per day, so the calendar bounds the list
+        days = sorted(r[0] for r in before.union(now).select("order_purchase_date").distinct()
+                      .where("order_purchase_date is not null").collect())
         if not days:
             return
         touched = self.spark.createDataFrame([(d,) for d in days], "order_purchase_date date")
@@ -129,6 +133,7 @@ class StreamingDailySales:
         keys = touched.select(F.col("order_purchase_date").alias("sales_date"))
         self.summary.merge(keys, lambda cur: cur.join(keys, "sales_date", "left_anti")
                            .unionByName(fresh))
+        self.order_days.merge(ids, lambda cur: cur.join(ids, "order_id", "left_anti").union(now))
 
     def start(self, orders_landing: str, items_landing: str, checkpoint: str,
               max_files_per_trigger: int | None = None) -> None:

@@ -3,6 +3,8 @@ are aggregated before they meet, and hot keys are combined before shuffles."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shopstar.operators.measures import Slice, slice_measures
@@ -50,3 +52,15 @@ def test_dedup_and_person_pick_combine_before_the_shuffle(model):
     for df in (model.orders, model.dim_customer):
         plan = plan_of(df)
         assert "WindowGroupLimit" in plan[plan.index("Exchange"):]
+
+
+def test_products_are_joined_only_where_their_category_is_used(spark, model):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kpi = slice_measures(kpis.retail_star(model), kpis.kpi_measures(), Slice(["dim_date.year"]))
+        for df in (kpi, audits.gold_census_of(model), reports.customer_order_history_of(model)):
+            assert not re.search(r"Join \[product_id", plan_of(df))
+        assert re.search(r"Join \[product_id", plan_of(model.fact_orders))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
