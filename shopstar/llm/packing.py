@@ -85,14 +85,17 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, piece_tokens: int = 4096,
     32-bit integers), with ``with_ids`` also those bytes as ``ids``. A null or empty text is one
     piece holding the end id; rows that repeat a document give repeated pieces; a null id stays.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
     end = np.array([end_id], "<u4").tobytes()
     schema = PIECES + (", ids binary" if with_ids else "")
     names = [field.split()[0] for field in schema.split(", ")]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(shared.value)
+        held = shared.value  # a Python worker keeps it, and so the words known, from task to task
+        if "words" not in held:
+            held["words"] = WordIds(held["tokenizer"])
+        known = held["words"]
         for batch in slices(batches, 200):
             texts = [_words(t) for t in batch.column(1).to_pylist()]
             known.load(set().union(*texts))
