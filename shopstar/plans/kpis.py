@@ -8,7 +8,7 @@ Measures (all over the slice's rows of their fact):
 - average_order_value: revenue / orders, 0 when there are no orders.
 - delivery_rate: distinct delivered orders / orders, 0 when there are no orders.
 - avg_delivery_days: mean delivery days over order-line rows, so an order weighs by its number
-  of lines and an order without lines does not count.
+  of lines; in the overview an order without lines counts once.
 - total_payments: sum of payment value from the payment fact.
 """
 
@@ -58,6 +58,7 @@ DELIVERED_ANY_STATUS = Base("fact_orders", _delivered, empty=0,
                             ignore=frozenset({"dim_order_status"}))
 LINE_DELIVERY_DAYS = Base("fact_orders", lambda: F.avg(
     F.when(F.col("order_item_id") != 0, F.col("delivery_days"))))
+DELIVERY_DAYS = Base("fact_orders", lambda: F.avg("delivery_days"))
 PAYMENTS = Base("fact_payments", lambda: exact_total("payment_value"))
 
 
@@ -65,7 +66,8 @@ def _ratio(num: str, den: str):
     return lambda c: F.when(c[den] == 0, F.lit(0.0)).otherwise(c[num] / c[den])
 
 
-def kpi_measures(with_payments: bool = True, status_free_delivery: bool = False) -> dict:
+def kpi_measures(with_payments: bool = True, status_free_delivery: bool = False,
+                 delivery_days: Base = LINE_DELIVERY_DAYS) -> dict:
     """The seven KPIs (six without payments). With ``status_free_delivery`` the delivery rate's
     numerator ignores a status slice: delivered orders of the whole (otherwise filtered) fact
     over the slice's orders, so the rate can exceed 1 when sliced by status."""
@@ -78,7 +80,7 @@ def kpi_measures(with_payments: bool = True, status_free_delivery: bool = False)
                                        _ratio("revenue", "orders")),
         "delivery_rate": Measure({"delivered": delivered, "orders": ORDERS},
                                  _ratio("delivered", "orders")),
-        "avg_delivery_days": Measure({"line_days": LINE_DELIVERY_DAYS}, lambda c: c["line_days"]),
+        "avg_delivery_days": Measure({"days": delivery_days}, lambda c: c["days"]),
     }
     if with_payments:
         m["total_payments"] = Measure({"payments": PAYMENTS}, lambda c: c["payments"])
@@ -97,7 +99,7 @@ def _kpis(spark: SparkSession, source_dir: str, by=(), where=None, **opts) -> Da
 
 def kpi_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven KPIs over everything, one row."""
-    return _kpis(spark, source_dir)
+    return _kpis(spark, source_dir, delivery_days=DELIVERY_DAYS)
 
 
 def kpis_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,6 +134,17 @@ def kpis_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
                                         "dim_date.is_weekend"])
 
 
+def kpis_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order KPIs per seller state; a seller with several city spellings counts once."""
+    return _kpis(spark, source_dir, by=["dim_sellers.seller_state"], with_payments=False)
+
+
+def kpis_by_quarter_and_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order KPIs per purchase quarter and readable product category."""
+    return _kpis(spark, source_dir, by=["dim_date.year", "dim_date.quarter",
+                                        "dim_product.product_category"], with_payments=False)
+
+
 def monthly_kpis_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order KPIs per purchase month and buyer state (from dim_customer)."""
     return _kpis(spark, source_dir, by=["dim_date.year", "dim_date.month_number",
@@ -181,14 +194,14 @@ def delivered_revenue_by_quarter_and_category(spark: SparkSession, source_dir: s
 
 # Reference SQL ---------------------------------------------------------------------------
 
-def _orders_agg_sql(by: list[str], joins: str, status_free: bool = False) -> str:
+def _orders_agg_sql(by: list[str], joins: str) -> str:
     group = f"GROUP BY {', '.join(by)}" if by else ""
     sel = ", ".join(by) + ", " if by else ""
     delivered = "count(DISTINCT CASE WHEN f.order_status = 'delivered' THEN f.order_id END)"
     return f"""SELECT {sel}{money_total_sql('f.price')} AS revenue,
   count(DISTINCT f.order_id) AS orders, count(DISTINCT f.customer_unique_id) AS customers,
   {delivered} AS delivered,
-  avg(CASE WHEN f.order_item_id <> 0 THEN f.delivery_days END) AS line_days
+  avg(f.delivery_days){' FILTER (WHERE f.order_item_id <> 0)' if by else ''} AS avg_days
   FROM fact_orders f {joins} {group}"""
 
 
@@ -200,7 +213,7 @@ def _kpi_select(keys: list[str], src: str, payments: bool, delivered: str = "del
   CASE WHEN coalesce(orders, 0) = 0 THEN 0.0 ELSE revenue / orders END AS average_order_value,
   CASE WHEN coalesce(orders, 0) = 0 THEN 0.0 ELSE coalesce({delivered}, 0) / orders END
     AS delivery_rate,
-  line_days AS avg_delivery_days{pay} FROM {src}"""
+  avg_days AS avg_delivery_days{pay} FROM {src}"""
 
 
 _GOLD = with_tables("fact_orders", "fact_payments", "dim_date", "dim_customer", "dim_product",
@@ -216,7 +229,7 @@ p AS (SELECT d.year, d.month_number, """ + money_total_sql("payment_value") + ""
   FROM fact_payments x JOIN dim_date d ON d.date_key = x.order_purchase_date
   GROUP BY d.year, d.month_number),
 j AS (SELECT coalesce(o.year, p.year) AS year, coalesce(o.month_number, p.month_number)
-  AS month_number, o.revenue, o.orders, o.customers, o.delivered, o.line_days, p.payments
+  AS month_number, o.revenue, o.orders, o.customers, o.delivered, o.avg_days, p.payments
   FROM o FULL JOIN p ON o.year = p.year AND o.month_number = p.month_number)
 """ + _kpi_select(["year", "month_number"], "j", True)
 
@@ -240,7 +253,7 @@ p AS (SELECT s.order_status, """ + money_total_sql("payment_value") + """ AS pay
 a AS (SELECT count(DISTINCT CASE WHEN order_status = 'delivered' THEN order_id END) AS all_delivered
   FROM fact_orders),
 j AS (SELECT coalesce(o.order_status, p.order_status) AS order_status, o.revenue, o.orders,
-  o.customers, o.line_days, p.payments, a.all_delivered
+  o.customers, o.avg_days, p.payments, a.all_delivered
   FROM o FULL JOIN p ON o.order_status = p.order_status CROSS JOIN a)
 """ + _kpi_select(["order_status"], "j", True, delivered="all_delivered")
 
@@ -252,7 +265,7 @@ p AS (SELECT d.day_of_week, d.day_number, d.is_weekend, """ + money_total_sql("p
   GROUP BY d.day_of_week, d.day_number, d.is_weekend),
 j AS (SELECT coalesce(o.day_of_week, p.day_of_week) AS day_of_week,
   coalesce(o.day_number, p.day_number) AS day_number, coalesce(o.is_weekend, p.is_weekend)
-  AS is_weekend, o.revenue, o.orders, o.customers, o.delivered, o.line_days, p.payments
+  AS is_weekend, o.revenue, o.orders, o.customers, o.delivered, o.avg_days, p.payments
   FROM o FULL JOIN p ON o.day_of_week = p.day_of_week)
 """ + _kpi_select(["day_of_week", "day_number", "is_weekend"], "j", True)
 
