@@ -36,13 +36,15 @@ def duplicate_key_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def orphan_summary(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """One row: orphan_rows (child rows whose non-null value matches no parent key exactly)
-    and orphan_values (their distinct values). The anti join can sort-merge, so neither side
-    has to fit in memory; a null parent key hides nothing."""
-    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+    and orphan_values (their distinct values). Child rows are counted per value before the anti
+    join, which can sort-merge, so neither side has to fit in memory; a null parent key hides
+    nothing."""
+    values = (child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
     keys = parent.select(F.col(key).alias("_v")).where(F.col("_v").isNotNull())
     missing = values.join(keys, "_v", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                       F.countDistinct("_v").alias("orphan_values"))
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"),
+                       F.count(F.lit(1)).alias("orphan_values"))
 
 
 def bad_timestamp_values(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:

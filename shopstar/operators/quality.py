@@ -59,12 +59,14 @@ def null_checks(name: str, df: DataFrame, limits: Mapping[str, float]) -> DataFr
 def foreign_key_check(label: str, fact: DataFrame, column: str, dim: DataFrame,
                       key: str) -> DataFrame:
     """relationship, orphan_rows, result: fact rows whose non-null key is absent from the
-    dimension. An anti join on non-null keys, so a null dimension key hides nothing."""
+    dimension. An anti join on non-null keys, so a null dimension key hides nothing; the fact's
+    rows are counted per key first, so a frequent key is one row of the join."""
     keys = dim.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-    rows = fact.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
-    missing = rows.join(keys, "_k", "left_anti")
+    found = (fact.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    missing = found.join(keys, "_k", "left_anti")
     return missing.agg(F.lit(label).alias("relationship"),
-                       F.count(F.lit(1)).alias("orphan_rows")).withColumn(
+                       F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows")).withColumn(
         "result", F.when(F.col("orphan_rows") == 0, PASS).otherwise(FAIL))
 
 

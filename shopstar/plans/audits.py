@@ -44,9 +44,9 @@ def status_domain_audit_of(model: RetailModel) -> DataFrame:
     domain = model.dim_order_status
 
     def orphans(label: str, fact: DataFrame) -> DataFrame:
-        known = fact.where(F.col("order_status").isNotNull()).join(domain, "order_status",
-                                                                   "left_anti")
-        return (known.groupBy("order_status").agg(F.count(F.lit(1)).alias("n"))
+        found = (fact.where(F.col("order_status").isNotNull()).groupBy("order_status")
+                 .agg(F.count(F.lit(1)).alias("n")))
+        return (found.join(domain, "order_status", "left_anti")
                 .select(F.lit(label).alias("test"), "order_status",
                         F.col("n").cast("string").alias("cnt")))
 

@@ -64,22 +64,23 @@ ORDER_DAY_SCHEMA = StructType([StructField("order_id", StringType()),
 class StreamingDailySales:
     """The daily sales summary maintained from streams of order rows and order lines.
 
-    Buyer records, products and category names are read as tables (``customers`` and
-    ``products`` are their silver forms). State: surviving raw orders and lines, bucketed by
+    Buyer records and products come as tables (``customers`` and ``products`` are their silver
+    forms); they are stored in buckets once, when the object is made, and batches read only the
+    buckets of their own buyers and products. State: surviving raw orders and lines, bucketed by
     order_id, and the summary's input lines (fact_orders rows with a category), bucketed by
     purchase day. Each micro-batch merges into the order or line state, rebuilds the fact
     lines of just the orders it names, moves them into their day buckets (an order whose
     winning row changed can leave one day for another), and recomputes the summary rows of
     exactly the days touched. The day each order is counted on is recorded last, so a batch that
-    is replayed after a crash still knows the day to take the order from. Every read is limited to the buckets of the batch's orders or
-    days, so a batch costs in proportion to its own size, not to the history.
+    is replayed after a crash still knows the day to take the order from. Every read is limited to
+    the buckets of the batch's own keys, not to the history.
     """
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame,
                  products: DataFrame, buckets: int = 64):
         self.spark = spark
-        self.customers = customers
-        self.products = products
+        self.customers = self._stored(f"{root}/customers", customers, "customer_id", buckets)
+        self.products = self._stored(f"{root}/products", products, "product_id", buckets)
         self.orders = BucketedTable(spark, f"{root}/orders", RAW_SCHEMAS["shop_orders"],
                                     ["order_id"], buckets)
         self.items = BucketedTable(spark, f"{root}/order_items", RAW_SCHEMAS["order_items"],
@@ -91,6 +92,11 @@ class StreamingDailySales:
         self.summary = BucketedTable(spark, f"{root}/daily_sales_summary", SUMMARY_SCHEMA,
                                      ["sales_date"], buckets)
 
+    def _stored(self, root: str, rows: DataFrame, key: str, buckets: int) -> BucketedTable:
+        table = BucketedTable(self.spark, root, rows.schema, [key], buckets)
+        table.replace(rows)
+        return table
+
     def _orders_of(self, ids: DataFrame) -> DataFrame:
         return silver.parse_order_times(
             self.orders.read_for(ids).join(ids, "order_id", "left_semi"))
@@ -113,7 +119,8 @@ class StreamingDailySales:
         """Replace the day lines of orders ``ids`` and recompute every day they touch."""
         orders = self._orders_of(ids)
         items = self.items.read_for(ids).join(ids, "order_id", "left_semi")
-        lines = (gold.fact_orders(orders, self.customers, items, self.products)
+        lines = (gold.fact_orders(orders, self.customers.read_for(orders), items,
+                                  self.products.read_for(items))
                  .where(F.col("product_category").isNotNull())
                  .select(*DAY_LINE_SCHEMA.fieldNames()))
         now = orders.select("order_id", F.to_date("order_purchase_timestamp")

@@ -10,7 +10,7 @@ import statistics
 import pytest
 
 from shopstar.functions import plain_name
-from shopstar.plans import baskets, buyers, catalog, layers, quarantine, shipping
+from shopstar.plans import baskets, buyers, catalog, forecast, layers, quarantine, shipping
 from shopstar.plans.model import GOLD_TABLES, RetailModel
 from shopstar.session import new_run_dir
 from shopstar.sources.raw import RAW_SCHEMAS
@@ -159,3 +159,19 @@ def test_gold_tables_follow_a_new_refresh_by_name(spark, model):
         want = RetailModel(spark, tables).fact_orders.count()
         assert spark.sql("SELECT count(*) FROM gold_by_name.fact_orders").first()[0] == want
         assert catalog.planner_rows(spark, "gold_by_name.fact_orders") == want
+
+
+def test_delivery_days_come_from_the_route_then_the_state_then_all(spark):
+    days = [("SP", "RJ", 4)] * 3 + [("SP", "MG", 8)] * 2 + [("BA", None, 20)] + [("SP", "RJ", 90)]
+    orders = spark.createDataFrame(
+        [(a, b, d, dt.datetime(2018, 1, 1) if d < 90 else dt.datetime(2018, 9, 1)) for a, b, d in days],
+        "customer_state string, seller_state string, delivery_days int, "
+        "order_delivered_customer_date timestamp_ntz")
+    fitted = forecast.fit_delivery_days(orders, dt.date(2018, 7, 1))
+    asked = spark.createDataFrame([("SP", "RJ"), ("SP", "MG"), ("BA", None), (None, None)],
+                                  "customer_state string, seller_state string")
+    assert {r[:2]: r[2] for r in rows(forecast.predict(asked, fitted, least_orders=3))} == {
+        ("SP", "RJ"): 4.0, ("SP", "MG"): 4.0, ("BA", None): 4.0, (None, None): 4.0}
+    assert {r[:2]: r[2] for r in rows(forecast.predict(asked, fitted, least_orders=1))} == {
+        ("SP", "RJ"): 4.0, ("SP", "MG"): 8.0, ("BA", None): 20.0, (None, None): 4.0}
+    assert {r[2] for r in rows(forecast.predict(asked, fitted.limit(0)))} == {0.0}
