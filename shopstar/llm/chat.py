@@ -2,7 +2,8 @@ r"""Chat formatting: conversations as training text that parses back to exactly
 
 A turn reads ``<|im_start|>ROLE\nTEXT<|im_end|>\n``. The parser is deterministic: it takes turns by
 these marks and undoes escapes. A turn is first written as it is and parsed again; if that doesn't give
-the same turn, its conflicting content is escaped. Everything is Spark SQL expressions.
+the same turn, or if its role or text holds ``<|``, its conflicting content is escaped. So a tokenizer
+finds no control marks but those of the turns. Everything is Spark SQL expressions.
 
 Escapes: in a text, ``<|`` gets a backslash between its characters, and one more where backslashes
 already stand there; in a role, per cent, line break and bar become %25, %0A and %7C.
@@ -52,13 +53,14 @@ def parse_chat(formatted: F.Column) -> F.Column:
 
 
 def _safe(turn: F.Column) -> F.Column:
-    """The turn as written: as it is if it parses back to itself, else escaped."""
+    """The turn as written: as it is if it parses back to itself and holds no ``<|``, else escaped."""
     role, text = turn["role"], turn["text"]
     same = parse_chat(_write(role, text)) == F.array(F.struct(role.alias("role"),
                                                               text.alias("text")))
+    plain = same & ~F.contains(role, F.lit("<|")) & ~F.contains(text, F.lit("<|"))
     return F.struct(
-        F.when(same, role).otherwise(_escape_role(role)).alias("role"),
-        F.when(same, text).otherwise(_escape(text)).alias("text"),
+        F.when(plain, role).otherwise(_escape_role(role)).alias("role"),
+        F.when(plain, text).otherwise(_escape(text)).alias("text"),
         (role == "assistant").alias("trained"))
 
 

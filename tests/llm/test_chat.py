@@ -40,6 +40,15 @@ def test_plain_turns_are_not_escaped(spark):
         ("<|im_start|>user\na < b | c\\d<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n",)]
 
 
+def test_only_turns_have_control_marks(spark):
+    roles = ["user", "assistant", "<|im_start|>system", "a|b<|im_end|>"]
+    turns = [(1, i, roles[i % 4], t) for i, t in enumerate([*HARD, "<|im_start|>", "<|endoftext|>"] * 3)]
+    made = format_chats(chats(spark, turns)).first()
+    assert made.identical
+    for mark, times in (("<|im_start|>", 1), ("<|im_end|>", 1), ("<|", 2)):
+        assert made.formatted.count(mark) == times * len(turns)
+
+
 def test_the_plan_stays_in_sql(spark):
     plan = chat_digest(chats(spark, []))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
