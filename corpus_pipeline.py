@@ -34,7 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep one row, that with the smallest id."""
     return drop_near_duplicates(docs)
 
 

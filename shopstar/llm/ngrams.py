@@ -268,14 +268,24 @@ def _labelled(judged: DataFrame, roots: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep one row of each component, with all its columns.
 
-    Rows that share an id stay if one of them would; rows without an id stay.
+    The smallest id wins, rows without an id come last; among rows that share an id, the text's hash and
+    then the row's place decide. Rows without words all stay.
     """
-    found = ngram_components(docs, n, percent, id_col, text_col)
-    gone = found.groupBy(F.col("doc_id").alias("_gone")).agg(
-        F.max(F.col("component_id") == F.col("doc_id")).alias("_stays")).where("not _stays")
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "ngram-rows")
+    found = ngram_components(docs, n, percent, "_row", text_col)
+    copies = stored(found.where("component_id <> doc_id").select(
+        F.col("doc_id").alias("_row"), "component_id"), "ngram-copies")
+    firsts = copies.select(F.col("component_id").alias("_row"), "component_id").distinct()
+    members = copies.union(firsts)
+    ranked = docs.select("_row", F.struct(
+        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("hash"), F.col("_row").alias("row")).alias("rank"))
+    kept = members.join(ranked, "_row").groupBy("component_id").agg(
+        F.min("rank")["row"].alias("_row"))
+    gone = members.join(kept, "_row", "left_anti").select("_row")
+    return docs.join(gone, "_row", "left_anti").drop("_row")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

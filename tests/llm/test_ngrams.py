@@ -72,7 +72,15 @@ def test_dropping_keeps_one_of_each_group_with_all_columns(spark):
     source = docs(spark, [(4, prose(1)), (2, prose(1)), (9, prose(2)), (None, prose(1))])
     kept = drop_near_duplicates(source)
     assert kept.columns == source.columns
-    assert rows(kept, "doc_id") == [(2,), (9,), (None,)]
+    assert rows(kept, "doc_id") == [(2,), (9,)]
+
+
+def test_dropping_keeps_one_row_where_ids_repeat_or_are_missing(spark):
+    base = prose(1)
+    twice = [(3, base), (5, prose(2)), (None, prose(3)), (None, edited(prose(3), 5)), (8, None), (8, "")]
+    kept = drop_near_duplicates(docs(spark, [*twice, *twice, (None, base), (3, edited(base, 59))]))
+    assert rows(kept, "doc_id") == [(3,), (5,), *[(8,)] * 4, (None,)]
+    assert drop_near_duplicates(docs(spark, []).where("doc_id > 0")).count() == 0
 
 
 def test_components_of_chains_loops_and_repeats(spark):
