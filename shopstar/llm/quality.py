@@ -22,6 +22,10 @@ from shopstar.llm.text import annotated
 
 _SYMBOLS = b"#$%&*|<>{}~^=+\\@_"
 _CAPITALS = bytes(range(65, 91))
+#: Bytes that continue a UTF-8 character, and first bytes of characters in South and East Asian scripts.
+_CONTINUED, _DENSE = bytes(range(0x80, 0xC0)), bytes([0xE0, *range(0xE3, 0xEA)])
+#: First bytes of Burmese and Khmer characters.
+_DENSE_PAIRS = (b"\xe1\x80", b"\xe1\x81", b"\xe1\x9e", b"\xe1\x9f")
 #: Letters, digits and non-ASCII characters by class, so that a word becomes its shape.
 _SHAPE = bytes(
     97 if c >= 128 or 97 <= c < 123 else 65 if 65 <= c < 91 else 48 if 48 <= c < 58 else c
@@ -35,14 +39,18 @@ HEURISTICS = (
     ("repeated words", 0.4, 0.55),
     ("words like the one before", 0.02, 0.2),
     ("repeated sentences", 0.1, 0.3),
-    ("bytes per word beyond 3 to 8", 0.5, 2.0),
+    ("characters per word beyond 3 to 8", 0.5, 2.0),
 )
 
 BUCKETS = 1 << 14
 
 
 def measures(text: bytes, words: list[bytes]) -> tuple[float, ...]:
-    """The heuristics' measures; 0 for a text without words. Higher is worse."""
+    """The heuristics' measures; 0 for a text without words. Higher is worse, NaN gives no opinion.
+
+    Scripts that don't part words by spaces, or pile up signs in a word, have no usual word length.
+    There, five characters count as a word for the rates of marks.
+    """
     n, size = len(words), len(text)
     if not n:
         return (0.0,) * len(HEURISTICS)
@@ -50,14 +58,20 @@ def measures(text: bytes, words: list[bytes]) -> tuple[float, ...]:
     def count(marks: bytes) -> int:
         return size - len(text.translate(None, marks))
 
+    chars, dense = size, 0
+    if not text.isascii():
+        chars -= count(_CONTINUED)
+        dense = count(_DENSE) + sum(text.count(pair) for pair in _DENSE_PAIRS)
+    spoken = max(n, dense // 5)
     sentences = text.split(b". ")
     # within 200 words at a time, as longer texts repeat more of their words anyway
     distinct = sum(len(set(words[i:i + 200])) for i in range(0, n, 200))
-    return (count(_SYMBOLS) / max(n, 15), count(_CAPITALS) / max(size, 40), count(b"!") / n,
+    return (count(_SYMBOLS) / max(spoken, 15), count(_CAPITALS) / max(size, 40),
+            count(b"!") / spoken,
             1 - distinct / n,
             sum(a == b for a, b in zip(words, words[1:])) / n,
             1 - len(set(sentences)) / len(sentences),
-            max(3 - size / n, size / n - 8, 0.0))
+            float("nan") if dense > chars / 4 else max(3 - chars / n, chars / n - 8, 0.0))
 
 
 def votes(found: tuple[float, ...]) -> list[int]:
@@ -73,7 +87,8 @@ def features(text: bytes, words: list[bytes], found: tuple[float, ...]) -> dict[
         at = zlib.crc32(shape[:3] + shape[-3:]) % BUCKETS
         out[at] = out.get(at, 0.0) + n / len(words)
     for i, m in enumerate(found):
-        out[zlib.crc32(b"%d:%d" % (i, min(int(10 * m), 20))) % BUCKETS] = 1.0
+        if m == m:  # not NaN
+            out[zlib.crc32(b"%d:%d" % (i, min(int(10 * m), 20))) % BUCKETS] = 1.0
     return out
 
 

@@ -36,6 +36,21 @@ def test_quality_parts_prose_from_junk(spark):
     assert score_quality(source.where("doc_id < 0")).count() == 0
 
 
+def test_clean_texts_in_other_scripts_are_kept(spark):
+    # made-up words: Latin ones in Cyrillic letters, and random Chinese characters without spaces
+    cyrillic = str.maketrans("abdefghijklmnorstuvz", "абдефгхийклмнорстувз")
+    chance = random.Random(1)
+    other = [prose(i, 80).translate(cyrillic).capitalize() + "." for i in range(50)]
+    other += ["。".join("".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(20))
+                       for _ in range(10)) for _ in range(50)]
+    latin = [prose(i, 80).capitalize() + "." for i in range(100, 240)]
+    junk = [" | ".join(prose(i, 60).split()) for i in range(30)]
+    junk += [prose(i, 60).upper() + "!!" for i in range(30)]
+    scored = dict(rows(score_quality(docs(spark, [*other, *latin, *junk])), "doc.doc_id", "score"))
+    assert sum(scored[i] >= 0.5 for i in range(100)) >= 98
+    assert sum(scored[i] < 0.5 for i in range(240, 300)) >= 57
+
+
 def toxic_texts(n, seed):
     """Prose, every fourth text with three insults, invented here: they mean nothing."""
     chance, out = random.Random(seed), []
