@@ -138,14 +138,17 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
     """Score each whole text of ``docs`` from 0 to 1, learning from ``labelled`` (text, toxic).
 
     Training takes at most about ``sample_rows`` labelled rows, chosen by hash; rows without a label
-    are left out. Returns the row as the struct ``doc`` with score. Null and empty texts get the score
+    are left out. Where it can't take all, repeated rows count once, so copies don't crowd out others. Returns the row as the struct ``doc`` with score. Null and empty texts get the score
     of a text without words; without any labelled rows every score is 0.
     """
     known = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).where(
         "toxic is not null")
-    share = sample_rows / max(known.count(), 1)
-    chosen = known if share >= 1 else known.where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * sample_rows)
+    total, distinct = known.agg(F.count("*"), F.approx_count_distinct(
+        F.xxhash64("text", "toxic"))).first()
+    share = min(1.0, sample_rows / max(distinct, 1))
+    chosen = known if total <= sample_rows else known.where(
+        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
+    ).dropDuplicates().limit(2 * sample_rows)
 
     def make_rows():
         return lambda texts: [(words[0].tolist(), words[1].tolist(), language)

@@ -76,3 +76,13 @@ def test_toxicity_is_learned_and_found_anywhere_in_a_text(spark):
     none = score_toxicity(source, labelled.where("toxic > 1"))
     assert rows(none.select("score").distinct(), "score") == [(0.0,)]
     assert score_toxicity(source.where("doc_id < 0"), labelled).count() == 0
+
+
+def test_copies_do_not_crowd_out_the_training_sample(spark):
+    copy = next(t for t in (prose(i) for i in range(1000, 1200)) if spark.range(1).select(
+        F.pmod(F.xxhash64(F.lit(t)), F.lit(1 << 30))).first()[0] < 1 << 26)
+    labelled = spark.createDataFrame([(copy, 0)] * 5000 + toxic_texts(400, 1), "text string, toxic int")
+    fresh = toxic_texts(100, 2)
+    found = score_toxicity(docs(spark, [t for t, _ in fresh]), labelled, sample_rows=400)
+    scored = dict(rows(found, "doc.doc_id", F.col("score")))
+    assert sum((scored[i] >= 0.5) == bool(toxic) for i, (_, toxic) in enumerate(fresh)) >= 95
