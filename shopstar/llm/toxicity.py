@@ -1,10 +1,10 @@
 """Toxicity: a convolutional text classifier over hashed word embeddings, in numpy.
 
-A word's embedding holds how much more often its hash, and the hash of its first bytes, occur in toxic
-than in other labelled texts. Filters of several widths slide over the whole text; each keeps its
-highest responses (max pooling), which a logistic layer turns into a score. Embeddings are taken from
-one half of the training rows and the filters learn on the other, so that words seen once don't
-mislead them. Last, the score is shifted for each language, guessed from function words in the
+A word is embedded by its hash and by that of its first bytes. Embeddings start as how much more often
+these occur in toxic than in other labelled texts, and then learn with the network. Filters of several
+widths slide over the whole text; each keeps its highest responses (max pooling), which a logistic
+layer turns into a score. The start is taken from one half of the training rows and the network learns
+on the other, so that words seen once don't mislead it. Last, the score is shifted for each language, guessed from function words in the
 text, so that 0.5 is the best threshold there.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.text import ALNUM, annotated
+from shopstar.llm.text import ALNUM, annotated, stored
 from shopstar.llm.words import hashed_words
 
 BUCKETS = 1 << 20
@@ -85,6 +85,16 @@ class Classifier:
             out.append(np.maximum(np.take_along_axis(values, order, axis=0), 0).ravel())
         return np.concatenate([*out, [1.0]]), x, at
 
+    def learn_words(self, row: np.ndarray, back: np.ndarray, at: list[np.ndarray], rate: float = 0.05
+                    ) -> None:
+        """Move the embeddings of the words under each filter's highest responses."""
+        for taps, slope, top in zip(self.filters, back, at):
+            word = top[..., None] + np.arange(len(taps)) - max(WIDTHS) - POOLED
+            inside = (word >= 0) & (word < row.shape[1])
+            step = rate * (slope[..., None, None] * taps.transpose(2, 0, 1))[inside]
+            for kind in (0, 1):
+                np.subtract.at(self.embeddings[kind], row[kind, word[inside]], step[:, kind])
+
     def logit(self, row: np.ndarray, language: int) -> float:
         return float(self.pooled(row)[0] @ self.weights + self.shifts[language])
 
@@ -95,7 +105,8 @@ def train(rows: list[tuple[np.ndarray, int]], toxic: np.ndarray, epochs: int = 6
     chance = np.random.default_rng(0)
     half = chance.permutation(len(rows))
     known, rest = half[::2], half[1::2]
-    model = Classifier(_log_odds([texts[i] for i in known], toxic[known]))
+    start = _log_odds([texts[i] for i in known], toxic[known])
+    model = Classifier(start.copy())
     model.filters = [chance.normal(0.3, 0.2, (w, 2, FILTERS)).astype(np.float32) / w for w in WIDTHS]
     model.weights = np.concatenate([
         np.full(len(WIDTHS) * FILTERS * POOLED, 0.05), [-3.0]])
@@ -109,6 +120,7 @@ def train(rows: list[tuple[np.ndarray, int]], toxic: np.ndarray, epochs: int = 6
             steps = [np.stack([np.einsum("pf,pfd->df", back[w], x[at[w] + j])
                                for j in range(width)]) for w, width in enumerate(WIDTHS)]
             steps.append(slope * inputs)
+            model.learn_words(texts[i], back, at)
             for values, step, square in zip([*model.filters, model.weights], steps, seen):
                 square += step ** 2
                 values -= 0.05 * step / np.sqrt(square)
@@ -117,7 +129,7 @@ def train(rows: list[tuple[np.ndarray, int]], toxic: np.ndarray, epochs: int = 6
     for language in range(len(model.shifts)):
         own = languages[rest] == language
         model.shifts[language] = -_threshold(logits[own], toxic[rest][own])
-    model.embeddings = _log_odds(texts, toxic)
+    model.embeddings += _log_odds(texts, toxic) - start  # now from all rows
     return model
 
 
@@ -133,22 +145,40 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
     return float(logits[order[at]] + low) / 2
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   sample_rows: int = 6000) -> DataFrame:
+    """text and toxic of about ``sample_rows`` different texts with a label (id, toxic), chosen by hash.
+
+    Only ids and hashes of texts are joined to the labels; texts are read for the chosen rows alone.
+    Null labels and ids give no row; a text labelled both ways gives two.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash"))
+    known = stored(hashed.join(labels.where("toxic is not null").select(
+        F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")), "id")
+        .groupBy("hash", "toxic").agg(F.min("id").alias("id")), "labelled")
+    share = min(1.0, sample_rows / max(known.count(), 1))
+    # a hash below the limit takes each text with equal chance
+    chosen = known.where(F.pmod("hash", F.lit(1 << 30)) <= int(share * (1 << 30))).limit(2 * sample_rows)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    return stored(texts.join(F.broadcast(chosen), ["id", "hash"]).select("text", "toxic"), "labelled-texts")
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
                    sample_rows: int = 6000) -> DataFrame:
     """Score each whole text of ``docs`` from 0 to 1, learning from ``labelled`` (text, toxic).
 
-    Training takes at most about ``sample_rows`` labelled rows, chosen by hash; rows without a label
-    are left out. Where it can't take all, repeated rows count once, so copies don't crowd out others. Returns the row as the struct ``doc`` with score. Null and empty texts get the score
-    of a text without words; without any labelled rows every score is 0.
+    Training takes about ``sample_rows`` different labelled rows, at most twice as many, chosen by hash;
+    repeated rows count once, and rows without a label are left out. Returns the row as the struct
+    ``doc`` with score. Null and empty texts get the score of a text without words; without any
+    labelled rows every score is 0.
     """
     known = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).where(
         "toxic is not null")
-    total, distinct = known.agg(F.count("*"), F.approx_count_distinct(
-        F.xxhash64("text", "toxic"))).first()
+    distinct = known.agg(F.approx_count_distinct(F.xxhash64("text", "toxic"))).first()[0]
     share = min(1.0, sample_rows / max(distinct, 1))
-    chosen = known if total <= sample_rows else known.where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    ).dropDuplicates().limit(2 * sample_rows)
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(share * (1 << 30))
+                         ).dropDuplicates().limit(2 * sample_rows)
 
     def make_rows():
         return lambda texts: [(words[0].tolist(), words[1].tolist(), language)
@@ -179,7 +209,6 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    scores = score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id"))
-    return scores.select("doc.doc_id", "score").select(
+    return score_toxicity(docs, labelled_texts(docs, labels.where(~held_out))).select("doc.doc_id", "score").select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

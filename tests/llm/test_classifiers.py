@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from shopstar.llm.quality import estimate_accuracies, score_quality
-from shopstar.llm.toxicity import score_toxicity
+from shopstar.llm.toxicity import labelled_texts, score_toxicity, toxicity_scores
 from tests.llm.support import docs, prose, rows
 
 
@@ -86,3 +87,30 @@ def test_copies_do_not_crowd_out_the_training_sample(spark):
     found = score_toxicity(docs(spark, [t for t, _ in fresh]), labelled, sample_rows=400)
     scored = dict(rows(found, "doc.doc_id", F.col("score")))
     assert sum((scored[i] >= 0.5) == bool(toxic) for i, (_, toxic) in enumerate(fresh)) >= 95
+
+
+def test_labelled_texts_are_found_by_id(spark):
+    source = docs(spark, [(1, "a"), (2, "a"), (3, None), (4, "b"), (4, "c"), (5, "d"), (None, "e"), (6, "x")])
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 1), (5, None), (None, 1), (6, 0), (7, 1)],
+                                   "doc_id long, toxic int")
+    assert rows(labelled_texts(source, labels), "text", "toxic") == sorted(
+        [("a", 1), ("", 0), ("b", 1), ("c", 1), ("x", 0)], key=repr)
+    many = docs(spark, [f"text {i % 3000}" for i in range(6000)])
+    labels = many.selectExpr("doc_id", "1 as toxic")
+    assert 200 < labelled_texts(many, labels, sample_rows=300).count() < 400
+
+
+def test_held_out_labels_teach_nothing(spark, tmp_path):
+    texts = toxic_texts(300, 3)
+    docs(spark, [t for t, _ in texts]).write.parquet(f"{tmp_path}/documents.parquet")
+    held = {i for i in range(300) if zlib.crc32(str(i).encode()) % 5 == 0}
+    found = []
+    for flipped in (False, True):
+        labels = [(i, 1 - toxic if flipped and i in held else toxic) for i, (_, toxic) in enumerate(texts)]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.mode("overwrite").parquet(
+            f"{tmp_path}/labels.parquet")
+        found.append(rows(toxicity_scores(spark, str(tmp_path)), "doc_id", "held_out", "score", "predicted"))
+    assert found[0] == found[1]
+    assert {i for i, is_held, *_ in found[0] if is_held} == held
+    right = sum(predicted == texts[i][1] for i, is_held, _, predicted in found[0] if is_held)
+    assert right >= 0.9 * len(held)
