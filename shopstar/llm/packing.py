@@ -5,18 +5,19 @@ capacities (tokens, documents, attention cost), every one of which a piece must
 the fitting bin is chosen by the norm of what would be left or by the weighted dot product of
 demand and residual. Longest pieces go first.
 
-Spark deals the pieces into groups of about ``group_pieces`` by hash and packs the groups side by
-side. A group leaves at most a few sequences open, so the loss against packing all pieces at once
-is a fraction of a per cent at any corpus size, and no task ever holds more than its groups.
+Spark deals the pieces into groups of tokens for about ``group_sequences`` sequences and packs the
+groups side by side. A group leaves at most a few sequences open, so the loss against packing all pieces
+at once is a fraction of a per cent at any corpus size and length of texts, and no task ever holds more
+than its groups.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopstar.llm.text import LOWER, slices, stored, utf8
+from shopstar.llm.words import split_words
 
 #: Between an ASCII letter and ASCII punctuation other than an apostrophe every word ends.
-_WORD_END = re.compile(rb"([a-z])(?=[!-&(-/:-@\[-`{-~])")
+_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+_PUNCTUATION = np.array([32 < c < 127 and not chr(c).isalnum() and c != 39 for c in range(256)])
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -47,32 +50,56 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 1e-4, 1e-4)
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids by word, for tokenizers that never join characters across white space.
 
-    ``load`` encodes the words not seen yet in one call; ``limit`` bounds the memory held.
+    Words are known by their hash. Of each batch, only words not seen yet are encoded; ``limit`` bounds how
+    many are kept.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
+    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.limit = limit
-
-    def load(self, words: set[bytes]) -> None:
-        if len(self) > self.limit:
-            self.clear()
-        missing = list(words.difference(self))
-        encoded = self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        for word, found in zip(missing, encoded):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-
-
-def _words(text: bytes) -> list[bytes]:
-    if b"<|" in text:  # may hold a special token, which is matched as written
-        return text.split()
-    return _WORD_END.sub(rb"\1 ", text.translate(LOWER)).split()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.empty(0, np.uint64)  # ascending
+        self.places = np.empty((2, 0), np.int64)  # where a word's ids start and how many there are
+        self.ids = np.empty(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        encoded = [found.ids for found in self.tokenizer.encode_batch_fast(
+            [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in encoded], np.int64)
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.places = np.insert(self.places, at, np.stack([starts, sizes]), axis=1)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum())])
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        # a text that may hold a special token, which is matched as written, is encoded by itself
+        special = {i: self.tokenizer.encode(t.decode("utf-8", "replace"), add_special_tokens=False).ids
+                   for i, t in enumerate(texts) if b"<|" in t}
+        words = split_words([b"" if i in special else t for i, t in enumerate(texts)], LOWER,
+                            _LETTER, _PUNCTUATION)
+        hashes, first, which = np.unique(words.hashes()[0], return_index=True, return_inverse=True)
+        if len(self.hashes) > self.limit:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(new):
+            data = words.data.tobytes()
+            self._learn(hashes[new], [data[a:b] for a, b in zip(
+                words.starts[first[new]].tolist(), words.stops[first[new]].tolist())])
+        starts, sizes = self.places[:, np.searchsorted(self.hashes, hashes)][:, which]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.append(0, ends)[words.upto]
+        found = np.split(ids, cuts[:-1])
+        return [np.array(special[i], "<u4") if i in special else own for i, own in enumerate(found)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, piece_tokens: int = 4096, end_id: int = 1,
@@ -96,12 +123,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, piece_tokens: int = 4096,
         if "words" not in held:
             held["words"] = WordIds(held["tokenizer"])
         known = held["words"]
-        for batch in slices(batches, 200):
-            texts = [_words(t) for t in batch.column(1).to_pylist()]
-            known.load(set().union(*texts))
+        for batch in slices(batches, 1000):
             rows = []
-            for doc_id, words in zip(batch.column(0).to_pylist(), texts):
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for doc_id, found in zip(batch.column(0).to_pylist(), known.encode(batch.column(1).to_pylist())):
+                ids = found.tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * piece_tokens)):
                     part = ids[at:at + 4 * piece_tokens]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
@@ -153,24 +178,31 @@ def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity(),
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "norm",
-         group_pieces: int = 2500) -> DataFrame:
+         group_sequences: int = 400) -> DataFrame:
     """Place every piece (doc_id, piece, length and any more columns) in a sequence.
 
-    Adds sequence_id and offset (gapless from 0 in each sequence). ``pieces`` should be a stored
-    table: it is counted before it is dealt into groups. An empty table gives an empty result.
+    Adds sequence_id and offset (gapless from 0 in each sequence), in place of columns of these names.
+    ``pieces`` should be a stored table: its tokens are added up before it is dealt into groups, row by
+    row, so repeated rows spread over them. An empty table gives an empty result.
     """
-    groups = max(1, -(-pieces.count() // group_pieces))
+    pieces = pieces.drop("sequence_id", "offset")
+    group = "group"
+    while group in pieces.columns:
+        group += "_"
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    groups = max(1, round(tokens / (group_sequences * capacity.tokens)))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
         bins, offsets = best_fit(frame["length"].to_numpy(), capacity, rule)
-        group = int(frame["_group"].iloc[0])
-        return frame.drop(columns="_group").assign(sequence_id=(group << 32) + bins, offset=offsets)
+        number = int(frame[group].iloc[0])
+        return frame.drop(columns=group).assign(sequence_id=(number << 32) + bins, offset=offsets)
 
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(place, schema)
+    dealt = pieces.withColumn(group, F.monotonically_increasing_id()).withColumn(
+        group, F.pmod(F.xxhash64(group), F.lit(groups)))
+    return dealt.groupBy(group).applyInPandas(place, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, piece_tokens: int = 4096) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 _U = np.uint64
@@ -24,21 +26,47 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def hashed_words(texts: list[bytes], table: bytes, head: int = 0
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """Hashes of the words of all texts after ``bytes.translate(table)``.
+@dataclass(frozen=True)
+class Words:
+    """All words of many texts: ``data[starts[i]:stops[i]]``, and for each text the words up to its end."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    upto: np.ndarray
+
+    def hashes(self, head: int = 0) -> tuple[np.ndarray, np.ndarray | None]:
+        """64-bit hashes of the words and, with ``head``, of their first ``head`` bytes."""
+        # a word's polynomial hash is a difference of running sums, scaled back to its start
+        total = np.add.accumulate(_BYTE[self.data] * _powers(_BASE, len(self.data)))
+        before, scale = total[self.starts - 1], _powers(_INVERSE, len(self.data))[self.starts]
+        first = np.minimum(self.stops, self.starts + head)
+        return (mixed((total[self.stops - 1] - before) * scale),
+                mixed((total[first - 1] - before) * scale) if head else None)
+
 
-    Words are runs without ASCII white space. Also returns, for each text, the number of words up
-    to its end, and with ``head`` the hashes of each word's first ``head`` bytes.
+def split_words(texts: list[bytes], table: bytes, last: np.ndarray | None = None,
+                first: np.ndarray | None = None) -> Words:
+    """Words of all texts after ``bytes.translate(table)``: runs without ASCII white space.
+
+    A word also ends between a byte that ``last`` marks and one that ``first`` marks (by byte value).
     """
     data = np.frombuffer(b"\n".join([b"", *texts, b""]).translate(table), np.uint8)
     space = _SPACE[data]
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    starts, stops = edges[0::2], edges[1::2]
-    # a word's polynomial hash is a difference of running sums, scaled back to its start
-    total = np.add.accumulate(_BYTE[data] * _powers(_BASE, len(data)))
-    before, scale = total[starts - 1], _powers(_INVERSE, len(data))[starts]
-    words = mixed((total[stops - 1] - before) * scale)
-    heads = mixed((total[np.minimum(stops, starts + head) - 1] - before) * scale) if head else None
-    upto = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
-    return words, upto, heads
+    if last is None:
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        starts, stops = edges[0::2], edges[1::2]
+    else:
+        parted = last[data[:-1]] & first[data[1:]]
+        starts = np.flatnonzero(~space[1:] & (space[:-1] | parted)) + 1
+        stops = np.flatnonzero(~space[:-1] & (space[1:] | parted)) + 1
+    return Words(data, starts, stops, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])))
+
+
+def hashed_words(texts: list[bytes], table: bytes, head: int = 0
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Hashes of all words of ``split_words``, for each text the number of words up to its end, and with
+    ``head`` the hashes of each word's first ``head`` bytes."""
+    words = split_words(texts, table)
+    found, heads = words.hashes(head)
+    return found, words.upto, heads

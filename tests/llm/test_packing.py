@@ -39,7 +39,7 @@ def test_sequences_are_gapless_and_hold_every_piece(spark):
     source = [(i, 0, int(n), "x") for i, n in enumerate(chance.integers(1, 100, 700))]
     source += [(1000, p, 100, "x") for p in range(3)] + [(None, 0, 5, None)] * 2
     pieces = spark.createDataFrame(source, "doc_id long, piece int, length long, more string")
-    packed = pack(pieces, Capacity(100, 100, 10_000), group_pieces=200)
+    packed = pack(pieces, Capacity(100, 100, 10_000), group_sequences=200)
     assert rows(packed, *pieces.columns) == rows(pieces, "*")
     used = {}
     for s, offset, n in sorted(rows(packed, "sequence_id", "offset", "length")):
@@ -50,6 +50,21 @@ def test_sequences_are_gapless_and_hold_every_piece(spark):
     assert pack(pieces.where("length > 100")).count() == 0
 
 
+def test_short_texts_fill_their_sequences(spark):
+    pieces = spark.range(60_000).selectExpr("id as doc_id", "0 as piece", "5L as length", "'x' as offset",
+                                            "id as `group`")
+    packed = pack(pieces, Capacity(1024, 1024, 1024 ** 2), group_sequences=100)
+    assert packed.columns == ["doc_id", "piece", "length", "group", "sequence_id", "offset"]
+    assert packed.select("sequence_id").distinct().count() <= 60_000 / 204 * 1.01 + 1
+
+
+def test_repeated_rows_spread_over_groups(spark):
+    pieces = spark.range(4000).selectExpr("7L as doc_id", "0 as piece", "100L as length")
+    groups = pack(pieces, Capacity(1000, 1000, 10 ** 6), group_sequences=50).selectExpr(
+        "shiftright(sequence_id, 32) as g").groupBy("g").count().collect()
+    assert len(groups) == 8 and max(r["count"] for r in groups) < 700
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=80), st.sampled_from(["norm", "dot"]))
 def test_every_capacity_holds(lengths, rule):
