@@ -1,7 +1,7 @@
 """Quality classifier trained without hand-made labels.
 
 Overlapping heuristics each vote on a text (good, bad, or no opinion). Expectation-maximisation over
-the counts of all vote patterns in the corpus estimates how accurate every heuristic is, without
+the counts of all vote patterns, by distinct texts of the corpus, estimates how accurate every heuristic is, without
 knowing any true label. The posterior of a document's pattern is its training label for a linear
 scorer over hashed features, which then judges every document, also where heuristics are silent.
 
@@ -141,7 +141,9 @@ def score_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 40
     """
     voted = annotated(docs.select(F.col(text_col).alias("text")), "text", "votes array<int>",
                       _make_votes)
-    seen = voted.groupBy("votes").count().toPandas()
+    # copies count once, or one text repeated often would decide how heuristics are trusted
+    seen = voted.groupBy("votes").agg(
+        F.approx_count_distinct(F.xxhash64("doc.text")).alias("count")).toPandas()
     if seen.empty:
         return docs.select(F.struct("*").alias("doc"),
                            F.lit(None).cast("array<int>").alias("votes"),

@@ -52,6 +52,19 @@ def test_clean_texts_in_other_scripts_are_kept(spark):
     assert sum(scored[i] < 0.5 for i in range(240, 300)) >= 57
 
 
+def test_copies_do_not_cost_good_texts(spark):
+    good = [prose(i, 80).capitalize() + "." for i in range(300)]
+    junk = [" | ".join(prose(i, 60).split()) for i in range(30)] + [prose(i, 60).upper() + "!!" for i in range(30)]
+    for copied in (prose(999, 80).capitalize() + ".", "BUY NOW!! " * 9):
+        copies = spark.range(1000, 61_000).select(
+            F.col("id").alias("doc_id"), F.lit(copied).alias("text"), F.lit("en").alias("lang"),
+            F.lit(0.5).alias("score"))
+        found = score_quality(docs(spark, [*good, *junk]).union(copies)).where("doc.doc_id < 1000")
+        scored = dict(rows(found, "doc.doc_id", "score"))
+        assert sum(scored[i] >= 0.5 for i in range(300)) >= 298
+        assert sum(scored[i] < 0.5 for i in range(300, 360)) >= 57
+
+
 def toxic_texts(n, seed):
     """Prose, every fourth text with three insults, invented here: they mean nothing."""
     chance, out = random.Random(seed), []
