@@ -87,6 +87,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._written: set[str] = set()
 
     def new_run_id(self) -> str:
         return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -98,6 +99,7 @@ class Warehouse:
               partition_by: tuple[str, ...] = ()) -> str:
         """Write one table of a run; overwrites only that run's copy."""
         path = self.table_path(run_id, layer, name)
+        self._written.add(run_id)
         writer = df.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -120,6 +122,20 @@ class Warehouse:
     def published_run(self) -> str | None:
         return latest_marker(self.spark, f"{self.root}/{POINTER}")
 
+    def drop_superseded(self) -> list[str]:
+        """Delete all runs but the published one that this object wrote itself.
+
+        Returns the ids of other superseded runs, written by earlier jobs: those are left for whoever keeps
+        the warehouse to delete.
+        """
+        current = self.published_run()
+        fs, runs = _hadoop_fs(self.spark, f"{self.root}/runs")
+        found = {status.getPath().getName(): status.getPath() for status in fs.listStatus(runs)}
+        for run_id in self._written & set(found) - {current}:
+            fs.delete(found.pop(run_id), True)
+            self._written.discard(run_id)
+        return sorted(set(found) - {current})
+
     def started(self, run_id: str) -> dt.datetime:
         """When a run first asked for its time, to the second and with its time zone; a resumed run
         gets the same time again."""
