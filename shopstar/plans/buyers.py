@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions import plain_name
+from shopstar.operators.asof import join_valid
 from shopstar.plans.layers import materialize
 from shopstar.plans.model import RetailModel
 
@@ -65,3 +66,22 @@ def customer_retention_of(model: RetailModel) -> DataFrame:
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_retention_of(RetailModel.from_folder(spark, source_dir))
+
+
+def order_customer_versions_of(model: RetailModel) -> DataFrame:
+    """Each order with the version of its buyer's address that was valid at purchase.
+
+    ``has_moved`` tells whether the person has a later version. Orders without a purchase time keep
+    nulls.
+    """
+    orders = model.orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
+        model.customers.select("customer_id", "customer_unique_id"), "customer_id")
+    return join_valid(orders, dim_customer_history_of(model), "customer_unique_id",
+                      "order_purchase_timestamp", "valid_from", "version",
+                      ["version", "customer_city", "customer_state", "is_current"]).select(
+        "order_id", "customer_unique_id", "version", "customer_city", "customer_state",
+        (~F.col("is_current")).alias("has_moved"))
+
+
+def order_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_customer_versions_of(RetailModel.from_folder(spark, source_dir))
