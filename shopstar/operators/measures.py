@@ -34,12 +34,14 @@ class Star:
 
     ``unique_keys`` names the dimensions whose key is known to be unique; the others are
     reduced to distinct (key, attributes) before joining so that a repeated key cannot fan
-    out fact rows.
+    out fact rows. ``nested`` names columns of a fact from the outermost in, where each value of one
+    belongs to a single value of the one before, as an order does to its buyer.
     """
     facts: Mapping[str, DataFrame]
     dimensions: Mapping[str, DataFrame]
     relationships: Sequence[Relationship]
     unique_keys: frozenset[str] = frozenset()
+    nested: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def relationship(self, fact: str, dimension: str) -> Relationship | None:
         for r in self.relationships:
@@ -57,10 +59,30 @@ class Base:
     ignore: frozenset[str] = frozenset()
 
 
+@dataclass(frozen=True)
+class Sums:
+    """An aggregate worked out from sums of ``values``, and so in steps; ``finish`` takes the sums."""
+    fact: str
+    values: Callable[[], Sequence[Column]]
+    finish: Callable[..., Column] = lambda total: total
+    empty: object = None
+    ignore: frozenset[str] = frozenset()
+
+
+@dataclass(frozen=True)
+class Distinct:
+    """How many values of a ``nested`` column have a row, or a row for which ``when`` holds."""
+    fact: str
+    column: str
+    when: Callable[[], Column] = lambda: F.lit(True)
+    empty: object = 0
+    ignore: frozenset[str] = frozenset()
+
+
 @dataclass(frozen=True)
 class Measure:
     """An output column computed from named base aggregates."""
-    bases: Mapping[str, Base]
+    bases: Mapping[str, Base | Sums | Distinct]
     expr: Callable[[Mapping[str, Column]], Column]
 
 
@@ -148,6 +170,36 @@ def _combine(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     return reduce(join, frames)
 
 
+def _in_steps(frame: DataFrame, attrs: list[Column], keys: list[str], members: Mapping[str, Sums | Distinct],
+              nested: Sequence[str]) -> DataFrame:
+    """Sums and distinct counts by ``keys``, from one row per innermost value outwards.
+
+    Once rows are reduced to one per value, distinct values are plain rows to count. Several distinct
+    counts in one aggregate would instead copy every fact row for each of them.
+    """
+    counted = [b.column for b in members.values() if isinstance(b, Distinct)]
+    levels = [c for c in nested if c in counted]
+    if set(counted) - set(levels):
+        raise ValueError(f"columns {sorted(set(counted) - set(levels))} are not declared as nested")
+    parts = {f"{name}_{i}": value for name, b in members.items() for i, value in enumerate(
+        b.values() if isinstance(b, Sums) else [F.coalesce(b.when(), F.lit(False)).cast("long")])}
+    rows = frame.select(*attrs, *(F.col(c).alias(f"_of_{c}") for c in levels),
+                        *(value.alias(part) for part, value in parts.items()))
+    for depth in range(len(levels), -1, -1):
+        def step(part: str, b: Sums | Distinct) -> Column:
+            level = levels.index(b.column) if isinstance(b, Distinct) else len(levels)
+            if level < depth:
+                return F.max(part)
+            return F.sum(F.when(F.col(f"_of_{b.column}").isNotNull(), F.col(part))
+                         if level == depth < len(levels) else part)
+
+        rows = rows.groupBy(*keys, *(f"_of_{c}" for c in levels[:depth])).agg(*(
+            step(part, members[part.rpartition("_")[0]]).alias(part) for part in parts))
+    return rows.select(*keys, *(
+        (b.finish(*(F.col(f"{name}_{i}") for i in range(len(b.values())))) if isinstance(b, Sums)
+         else F.col(f"{name}_0")).alias(name) for name, b in members.items()))
+
+
 def slice_measures(star: Star, measures: Mapping[str, Measure],
                    spec: Slice = Slice()) -> DataFrame:
     """Evaluate ``measures`` per distinct combination of ``spec.by`` attributes.
@@ -160,13 +212,13 @@ def slice_measures(star: Star, measures: Mapping[str, Measure],
     keys = [_out_name(a) for a in by]
     if len(set(keys)) != len(keys):
         raise ValueError("group-by attributes must have distinct column names")
-    bases: dict[str, Base] = {}
+    bases: dict[str, Base | Sums | Distinct] = {}
     for m in measures.values():
         for name, b in m.bases.items():
             if bases.setdefault(name, b) is not b and bases[name] != b:
                 raise ValueError(f"base {name} defined twice")
 
-    groups: dict[tuple[str, frozenset[str]], dict[str, Base]] = {}
+    groups: dict[tuple[str, frozenset[str]], dict[str, Base | Sums | Distinct]] = {}
     for name, b in bases.items():
         groups.setdefault((b.fact, b.ignore), {})[name] = b
 
@@ -176,8 +228,12 @@ def slice_measures(star: Star, measures: Mapping[str, Measure],
         attrs = [a for a in by if _split(a)[0] not in ignore]
         where = {a: c for a, c in spec.where.items() if _split(a)[0] not in ignore}
         frame = _fact_frame(star, fact, attrs, where)
-        aggs = [b.agg().alias(n) for n, b in members.items()]
-        grouped = frame.groupBy(*[_attr_col(fact, a) for a in attrs]).agg(*aggs)
+        columns = [_attr_col(fact, a) for a in attrs]
+        if all(isinstance(b, (Sums, Distinct)) for b in members.values()):
+            grouped = _in_steps(frame, columns, [_out_name(a) for a in attrs], members,
+                                star.nested.get(fact, ()))
+        else:
+            grouped = frame.groupBy(*columns).agg(*[b.agg().alias(n) for n, b in members.items()])
         if ignore:
             ignored.append(([_out_name(a) for a in attrs], grouped))
         else:

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions import exact_total
-from shopstar.operators.measures import Base, Measure, Relationship, Slice, Star, slice_measures
+from shopstar.functions.money import MONEY_DECIMAL
+from shopstar.operators.measures import (
+    Base, Distinct, Measure, Relationship, Slice, Star, Sums, slice_measures)
 from shopstar.plans.model import RetailModel
 from shopstar.plans.star_sql import money_total_sql, with_tables
 
@@ -43,22 +45,30 @@ def retail_star(model: RetailModel) -> Star:
         relationships=RELATIONSHIPS,
         # dim_sellers may hold two rows per seller (two city spellings), so it is deduplicated.
         unique_keys=frozenset({"dim_date", "dim_order_status", "dim_customer", "dim_product"}),
+        nested={"fact_orders": ("customer_unique_id", "order_id")},
     )
 
 
 def _delivered() -> F.Column:
-    return F.countDistinct(F.when(F.col("order_status") == "delivered", F.col("order_id")))
-
-
-REVENUE = Base("fact_orders", lambda: exact_total("price"))
-ORDERS = Base("fact_orders", lambda: F.countDistinct("order_id"), empty=0)
-CUSTOMERS = Base("fact_orders", lambda: F.countDistinct("customer_unique_id"), empty=0)
-DELIVERED = Base("fact_orders", _delivered, empty=0)
-DELIVERED_ANY_STATUS = Base("fact_orders", _delivered, empty=0,
-                            ignore=frozenset({"dim_order_status"}))
-LINE_DELIVERY_DAYS = Base("fact_orders", lambda: F.avg(
-    F.when(F.col("order_item_id") != 0, F.col("delivery_days"))))
-DELIVERY_DAYS = Base("fact_orders", lambda: F.avg("delivery_days"))
+    return F.col("order_status") == "delivered"
+
+
+def _mean(total: F.Column, n: F.Column) -> F.Column:
+    return F.when(n > 0, total / n)
+
+
+def _days(rows: F.Column) -> list[F.Column]:
+    days = F.when(rows, F.col("delivery_days"))
+    return [days, days.isNotNull().cast("long")]
+
+
+REVENUE = Sums("fact_orders", lambda: [F.col("price").cast(MONEY_DECIMAL)], lambda total: total.cast("double"))
+ORDERS = Distinct("fact_orders", "order_id")
+CUSTOMERS = Distinct("fact_orders", "customer_unique_id")
+DELIVERED = Distinct("fact_orders", "order_id", _delivered)
+DELIVERED_ANY_STATUS = Distinct("fact_orders", "order_id", _delivered, ignore=frozenset({"dim_order_status"}))
+LINE_DELIVERY_DAYS = Sums("fact_orders", lambda: _days(F.col("order_item_id") != 0), _mean)
+DELIVERY_DAYS = Sums("fact_orders", lambda: _days(F.lit(True)), _mean)
 PAYMENTS = Base("fact_payments", lambda: exact_total("payment_value"))
 
 
@@ -67,7 +77,7 @@ def _ratio(num: str, den: str):
 
 
 def kpi_measures(with_payments: bool = True, status_free_delivery: bool = False,
-                 delivery_days: Base = LINE_DELIVERY_DAYS) -> dict:
+                 delivery_days: Sums = LINE_DELIVERY_DAYS) -> dict:
     """The seven KPIs (six without payments). With ``status_free_delivery`` the delivery rate's
     numerator ignores a status slice: delivered orders of the whole (otherwise filtered) fact
     over the slice's orders, so the rate can exceed 1 when sliced by status."""

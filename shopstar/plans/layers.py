@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions import is_bad_timestamp
+from shopstar.functions import is_bad_timestamp, parse_timestamp
 from shopstar.operators.dedup import keep_first_per_key
 from shopstar.plans import silver
 from shopstar.plans.model import RetailModel, write_waves
@@ -104,12 +104,12 @@ dim_order_status_table = _gold_job("dim_order_status")
 def dim_date_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar, written with the gold model.
 
-    Its rows depend on the calendar bounds alone. The job also measures how many silver
-    orders were purchased outside the calendar, since those fall out of every monthly slice.
+    Its rows depend on the calendar bounds alone. The job also counts the raw order rows purchased
+    outside the calendar, repeated ones included, since those fall out of every monthly slice.
     """
     model = RetailModel.from_folder(spark, source_dir)
     start, end = model.calendar
-    outside = (model.orders.select(F.to_date("order_purchase_timestamp").alias("d"))
+    outside = (model.raw["shop_orders"].select(F.to_date(parse_timestamp("order_purchase_timestamp")).alias("d"))
                .where(~F.col("d").between(F.lit(start), F.lit(end))).count())
-    log.info("orders purchased outside the calendar %s..%s: %d", start, end, outside)
+    log.info("order rows purchased outside the calendar %s..%s: %d", start, end, outside)
     return materialize(spark, model.dim_date, "gold", "dim_date")

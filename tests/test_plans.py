@@ -64,3 +64,9 @@ def test_products_are_joined_only_where_their_category_is_used(spark, model):
         assert re.search(r"Join \[product_id", plan_of(model.fact_orders))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_distinct_counts_do_not_multiply_fact_rows(model):
+    star = kpis.retail_star(model)
+    for spec in (Slice(), Slice(["dim_date.year", "dim_date.month_number"]), Slice(["dim_order_status.order_status"])):
+        assert "Expand" not in plan_of(slice_measures(star, kpis.kpi_measures(), spec))
