@@ -10,7 +10,9 @@ that lies inside another of an earlier rule is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,15 +217,22 @@ def detect(text: bytes, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
     ``text`` holds words with a single space before, between and after them.
     """
     kept: list[tuple[int, int, Rule]] = []
+    starts, reach = [], []  # of those kept, in order: where they start, and how far any up to there reaches
     present: dict[bytes, bool] = {}
     for rule in rules:
         for key in rule.keywords:
             if key not in present:
                 present[key] = key in text
         if any(present[key] for key in rule.keywords):
-            for found in rule.pattern.finditer(text):
-                if not any(a <= found.start() and found.end() <= b for a, b, _ in kept):
-                    kept.append((found.start(), found.end(), rule))
+            new = []
+            for found in rule.pattern.finditer(text):  # one rule's own detections never overlap
+                before = bisect_right(starts, found.start())
+                if not before or reach[before - 1] < found.end():
+                    new.append((found.start(), found.end(), rule))
+            if new:
+                kept += new
+                spans = sorted((a, b) for a, b, _ in kept)
+                starts, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
     return kept
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import pytest
 
 from shopstar.llm.licenses import detect, scan_licenses, signature_rules
@@ -109,3 +112,28 @@ def test_scores_and_columns(spark):
     assert 1 >= scores[0] > scores[1] > scores[2] == scores[3] == 0
     assert rows(found, "doc.*") == rows(source, "*")
     assert scan_licenses(source.where("doc_id > 9")).count() == 0
+
+
+def test_detections_equal_a_plain_comparison_of_all():
+    chance, rules = random.Random(1), signature_rules()
+    parts = ["licensed under the", "apache license", "version 2 0", "mit license", "gnu general public license",
+             "version 3", "released under", "see the license", "word"]
+    for _ in range(30):
+        text = b" %s " % " ".join(chance.choice(parts) for _ in range(60)).encode()
+        plain = []
+        for rule in rules:
+            for m in rule.pattern.finditer(text) if any(k in text for k in rule.keywords) else ():
+                if not any(a <= m.start() and m.end() <= b for a, b, _ in plain):
+                    plain.append((m.start(), m.end(), rule))
+        assert detect(text, rules) == plain
+
+
+def test_repeated_mentions_cost_their_number():
+    def seconds(n):
+        text = b" %s " % (b"licensed under the mit license word " * n).strip()
+        start = time.perf_counter()
+        assert len(detect(text, signature_rules())) >= n
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(8000) < 5
