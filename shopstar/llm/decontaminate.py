@@ -121,7 +121,7 @@ class SuffixAutomaton:
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = 13, text_col: str = "text",
                item_id: str = "item_id", item_text: str = "text",
-               block_chars: int = 16_000_000) -> DataFrame:
+               block_chars: int = 2_000_000) -> DataFrame:
     """Where the items' windows occur in each document.
 
     Returns the document as the struct ``doc`` with n_words, spans (merged, in words from 0, stop
