@@ -8,6 +8,8 @@ weeks late is merged like any other and updates the day it belongs to.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +59,9 @@ DAY_LINE_SCHEMA = StructType([StructField("order_purchase_date", DateType())]).a
     "order_id", "string").add("order_item_id", "integer").add("product_category", "string").add(
     "price", "double").add("freight_value", "double")
 
+#: Stands for null in the state's days: a day that no order has.
+NO_DAY = dt.date(9999, 12, 31)
+
 ORDER_DAY_SCHEMA = StructType([StructField("order_id", StringType()),
                                StructField("order_purchase_date", DateType())])
 
@@ -73,7 +78,8 @@ class StreamingDailySales:
     winning row changed can leave one day for another), and recomputes the summary rows of
     exactly the days touched. The day each order is counted on is recorded last, so a batch that
     is replayed after a crash still knows the day to take the order from. Every read is limited to
-    the buckets of the batch's own keys, not to the history.
+    the buckets of the batch's own keys, not to the history. Orders without a readable purchase time
+    share a day of their own, which the summary shows as null.
     """
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame,
@@ -122,13 +128,13 @@ class StreamingDailySales:
         lines = (gold.fact_orders(orders, self.customers.read_for(orders), items,
                                   self.products.read_for(items))
                  .where(F.col("product_category").isNotNull())
+                 .withColumn("order_purchase_date", F.coalesce("order_purchase_date", F.lit(NO_DAY)))
                  .select(*DAY_LINE_SCHEMA.fieldNames()))
-        now = orders.select("order_id", F.to_date("order_purchase_timestamp")
+        now = orders.select("order_id", F.coalesce(F.to_date("order_purchase_timestamp"), F.lit(NO_DAY))
                             .alias("order_purchase_date"))
         before = self.order_days.read_for(ids).join(ids, "order_id", "left_semi")
         # one row per day, so the calendar bounds the list
-        days = sorted(r[0] for r in before.union(now).select("order_purchase_date").distinct()
-                      .where("order_purchase_date is not null").collect())
+        days = sorted(r[0] for r in before.union(now).select("order_purchase_date").distinct().collect())
         if not days:
             return
         touched = self.spark.createDataFrame([(d,) for d in days], "order_purchase_date date")
@@ -155,4 +161,4 @@ class StreamingDailySales:
             query.awaitTermination()
 
     def read(self) -> DataFrame:
-        return self.summary.read()
+        return self.summary.read().withColumn("sales_date", F.nullif("sales_date", F.lit(NO_DAY)))

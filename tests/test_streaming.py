@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from shopstar.plans.incremental import OrdersUpsert
+from shopstar.plans.model import RetailModel
 from shopstar.session import new_run_dir
 from shopstar.sources.raw import RAW_SCHEMAS
 from shopstar.streaming.ingest import bronze_row_counts, ingest_new_files_run
-from shopstar.streaming.orders import read_landed, start_orders_to_silver
+from shopstar.streaming.orders import StreamingDailySales, read_landed, start_orders_to_silver
 
 
 def land(spark, rows, table, folder):
@@ -59,3 +60,29 @@ def test_streaming_upsert_replays_a_failed_batch_once(spark):
     start_orders_to_silver(spark, landing, table, ckpt, 1, buckets=4).awaitTermination()
     got = {r["order_id"]: r["order_status"] for r in upsert.silver().collect()}
     assert got == {"o1": "delivered", "o2": "created", "o3": "approved"}
+
+
+def test_orders_without_a_readable_date_have_their_own_day(spark):
+    raw = {
+        "shop_orders": [order("o1", "delivered"), order("o2", "delivered", "n/a"), order("o3", "shipped", "n/a")],
+        "order_customers": [("c1", "ana", "10", "x", "SP")],
+        "order_items": [(o, 1, "p1", "s1", "", 5.0, 1.0) for o in ("o1", "o2", "o3")],
+        "products": [("p1", "casa", None, None, None, None, None, None, None)],
+        "category_translation": [("casa", "home")]}
+    frames = {t: spark.createDataFrame(rows, RAW_SCHEMAS[t]) for t, rows in raw.items()}
+
+    def summary(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    model = RetailModel(spark, frames)
+    job = StreamingDailySales(spark, new_run_dir(spark, "no-day-test"), model.customers, model.products, 4)
+    job.merge_orders(frames["shop_orders"], 0)
+    job.merge_items(frames["order_items"], 0)
+    assert summary(job.read()) == summary(model.daily_sales_summary)
+    assert None in [r[0] for r in summary(job.read())]
+
+    # an earlier-sorting row of o2 has a date, so the order moves there
+    later = spark.createDataFrame([order("o2", "canceled")], RAW_SCHEMAS["shop_orders"])
+    job.merge_orders(later, 1)
+    moved = RetailModel(spark, frames | {"shop_orders": frames["shop_orders"].union(later)})
+    assert summary(job.read()) == summary(moved.daily_sales_summary)
