@@ -1,8 +1,8 @@
 """Line dedup: drop lines that many documents repeat, keeping each in one of them.
 
 Lines are compared by key: stripped of ASCII white space at both ends, A-Z lower-cased. Keys are
-hashed to 64 bits and counted over distinct documents, so that a line found everywhere is reduced
-to one row per task before it is shuffled. Only the documents' own lists of dropped keys return
+hashed to 64 bits and counted over distinct documents, to which each document sends a key once, however
+often it repeats the line. Only the documents' own lists of dropped keys return
 to the texts, whose remaining lines keep their order.
 """
 
