@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from shopstar.operators.dedup import keep_first_per_key
 from shopstar.operators.merge import BucketedTable
 from shopstar.plans import gold, silver
-from shopstar.plans.incremental import OrdersUpsert
+from shopstar.plans.incremental import OrdersUpsert, first_per
 from shopstar.sources.raw import RAW_SCHEMAS
 
 
@@ -88,9 +87,9 @@ class StreamingDailySales:
         self.customers = self._stored(f"{root}/customers", customers, "customer_id", buckets)
         self.products = self._stored(f"{root}/products", products, "product_id", buckets)
         self.orders = BucketedTable(spark, f"{root}/orders", RAW_SCHEMAS["shop_orders"],
-                                    ["order_id"], buckets)
+                                    ["order_id"], buckets, first_per("order_id"))
         self.items = BucketedTable(spark, f"{root}/order_items", RAW_SCHEMAS["order_items"],
-                                   ["order_id"], buckets)
+                                   ["order_id"], buckets, first_per("order_id", "order_item_id"))
         self.order_days = BucketedTable(spark, f"{root}/order_days", ORDER_DAY_SCHEMA,
                                         ["order_id"], buckets)
         self.day_lines = BucketedTable(spark, f"{root}/day_lines", DAY_LINE_SCHEMA,
@@ -108,18 +107,12 @@ class StreamingDailySales:
             self.orders.read_for(ids).join(ids, "order_id", "left_semi"))
 
     def merge_orders(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RAW_SCHEMAS["shop_orders"].fieldNames())
-        ids = rows.select("order_id").distinct()
-        self.orders.merge(ids, lambda cur: keep_first_per_key(cur.unionByName(rows),
-                                                              ["order_id"]), batch_id)
-        self._refresh(ids)
+        self.orders.add(batch, batch_id)
+        self._refresh(batch.select("order_id").distinct())
 
     def merge_items(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RAW_SCHEMAS["order_items"].fieldNames())
-        ids = rows.select("order_id").distinct()
-        self.items.merge(ids, lambda cur: keep_first_per_key(
-            cur.unionByName(rows), ["order_id", "order_item_id"]), batch_id)
-        self._refresh(ids)
+        self.items.add(batch, batch_id)
+        self._refresh(batch.select("order_id").distinct())
 
     def _refresh(self, ids: DataFrame) -> None:
         """Replace the day lines of orders ``ids`` and recompute every day they touch."""
