@@ -2,13 +2,15 @@
 
 1. Each text becomes its set of hashed n-grams. Sets are counted in compact batches: one row holds a
    batch's n-grams of one hash range, so counting an n-gram costs a few bytes a document.
-2. The global order puts rare n-grams first. Two sets of the wanted similarity share one among the
-   first of each (its prefix). Documents whose prefix occurs nowhere else are done.
-3. Equal sets become one. The others meet in groups: all sets that have an n-gram in their prefix
-   know the smallest of them, the centre, and each set is sent once to each of its centres.
+2. The global order puts rare n-grams first. Two sets of the wanted similarity share one that is among
+   the first of each (its prefix), and for the smaller set even among its very first (its core: at a
+   similarity of 0.8, a ninth of the set). Documents whose prefix occurs nowhere else are done.
+3. Equal sets become one. The others meet in groups: all sets that have an n-gram in their prefix, one
+   of them in its core, know the smallest of them, the centre, and each set is sent once to each of its
+   centres. Pages that share a template but less than the similarity have no such n-gram.
 4. A group is joined in a prefix tree (``trie.LinkTrie``), which stops where sets are linked already.
    Large groups are split into blocks: every block alone, then with the first block, then with the
-   sets still apart from the group's largest component. So a huge group of near copies costs about as
+   sets still apart from the group's largest component, unless neither set has the n-gram in its core. So a huge group of near copies costs about as
    much as its size, and no link between different texts is lost.
 5. Links are merged into components on the cluster.
 
@@ -34,7 +36,7 @@ from shopstar.llm.trie import LinkTrie
 _U = np.uint64
 
 HASHED = "batch long, range int, docs binary, grams binary, counts binary"
-SETS = "doc_id long, size long, node long, rare int, grams array<long>"
+SETS = "doc_id long, size long, node long, rare int, core int, grams array<long>"
 
 
 def hashed_ngrams(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -61,16 +63,21 @@ def _fingerprint(grams: np.ndarray) -> int:
                           signed=True)
 
 
-def _per_doc(owner: np.ndarray, docs: int) -> bytes:
-    return np.bincount(owner, minlength=docs).astype("<u4").tobytes()
+def _steps(owner: np.ndarray) -> bytes:
+    """Each n-gram's document number in its batch as the step from the one before, mostly 0."""
+    return np.diff(owner, prepend=0).astype("<u2").tobytes()
+
+
+def _owners(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, "<u2"), dtype=np.int64)
 
 
 def _hash_batches(docs: DataFrame, n: int, ranges: int, batch_docs: int = 8192,
                   batch_grams: int = 4_000_000) -> DataFrame:
     """Per batch: a header row (range -1: ids, sizes, fingerprints) and a row for each hash range.
 
-    A range's row holds how many of its n-grams each document has, then the low bits of these. A batch
-    is named by its content, so parts of different batches can't be taken for one.
+    A range's row holds its n-grams' document numbers and low bits, so its size doesn't depend on the
+    number of ranges. A batch is named by its content, so parts of different batches can't be taken for one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -94,8 +101,8 @@ def _hash_batches(docs: DataFrame, n: int, ranges: int, batch_docs: int = 8192,
             return pa.RecordBatch.from_arrays([
                 pa.array([name] * (len(used) + 1), pa.int64()),
                 pa.array([-1, *used], pa.int32()),
-                pa.array([head.tobytes(), *(_per_doc(owner[cuts[r]:cuts[r + 1]], len(sets))
-                                            for r in used)], pa.binary()),
+                pa.array([head.tobytes(), *(_steps(owner[cuts[r]:cuts[r + 1]]) for r in used)],
+                         pa.binary()),
                 pa.array([b"", *(low[cuts[r]:cuts[r + 1]].tobytes() for r in used)], pa.binary()),
                 pa.nulls(len(used) + 1, pa.binary()),
             ], names=["batch", "range", "docs", "grams", "counts"])
@@ -131,9 +138,7 @@ def _shared_grams(frame: pd.DataFrame) -> pd.DataFrame:
         own = scale[start:start + size]
         keep = own > 0
         if keep.any():
-            docs = np.frombuffer(docs, "<u4")
-            owner = np.repeat(np.arange(len(docs)), docs)
-            rows.append((batch, place, _per_doc(owner[keep], len(docs)),
+            rows.append((batch, place, _steps(_owners(docs)[keep]),
                          grams[start:start + size][keep].tobytes(), own[keep].tobytes()))
         start += size
     return pd.DataFrame(rows, columns=frame.columns)
@@ -150,15 +155,15 @@ def _candidate_sets(percent: int):
         grams = np.frombuffer(b"".join(rest["grams"]), "<u4")
         places = np.repeat(rest["range"].to_numpy(np.int64), rest["grams"].map(len) // 4)
         grams = (places << 32) + grams
-        docs = np.concatenate([np.repeat(np.arange(len(ids)), np.frombuffer(d, "<u4"))
-                               for d in rest["docs"]] or [np.empty(0, np.int64)])
+        docs = np.concatenate([_owners(d) for d in rest["docs"]] or [np.empty(0, np.int64)])
         order = np.lexsort((grams, np.frombuffer(b"".join(rest["counts"]), np.uint8), docs))
         cuts = np.searchsorted(docs[order], np.arange(len(sizes) + 1))
-        prefix = sizes - -(-percent * sizes // 100) + 1
-        rare = prefix - (sizes - np.diff(cuts))  # of the prefix, n-grams found elsewhere
+        nowhere = sizes - np.diff(cuts)  # n-grams found in no other document come first
+        rare = sizes - -(-percent * sizes // 100) + 1 - nowhere
+        core = sizes - -(-2 * percent * sizes // (100 + percent)) + 1 - nowhere
         return pd.DataFrame({
             "doc_id": pd.arrays.IntegerArray(ids.copy(), known == 0),
-            "size": sizes, "node": nodes, "rare": rare,
+            "size": sizes, "node": nodes, "rare": rare, "core": core,
             "grams": [grams[order[cuts[i]:cuts[i + 1]]] if rare[i] > 0 and cuts[i] < cuts[i + 1]
                       else None for i in range(len(ids))]})
     return run
@@ -207,18 +212,21 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     judged = stored(shared.groupBy("batch").applyInPandas(_candidate_sets(percent), SETS), "ngrams")
     sets = stored(judged.where("grams is not null").groupBy("node").agg(
         F.any_value("size").alias("size"), F.any_value("rare").alias("rare"),
-        F.any_value("grams").alias("grams")), "ngram-sets")
-
-    rare = sets.select("node", F.explode(F.slice("grams", F.lit(1), F.col("rare"))).alias("gram"))
-    centres = stored(rare.groupBy("gram").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
-                     .where("n > 1").select("gram", "centre"), "ngram-centres")
-    members = stored(rare.join(centres, "gram").select("centre", "node").distinct(), "ngram-groups")
+        F.any_value("core").alias("core"), F.any_value("grams").alias("grams")), "ngram-sets")
+
+    rare = sets.select("node", "core", F.posexplode(F.slice("grams", F.lit(1), F.col("rare"))).alias(
+        "place", "gram")).select("node", "gram", (F.col("place") < F.col("core")).alias("core"))
+    centres = stored(rare.groupBy("gram").agg(
+        F.min("node").alias("centre"), F.count("*").alias("n"), F.max("core").alias("any_core"))
+        .where("n > 1 and any_core").select("gram", "centre"), "ngram-centres")
+    members = stored(rare.join(centres, "gram").groupBy("centre", "node").agg(
+        F.max("core").alias("core")), "ngram-groups")
     sizes = members.groupBy("centre").agg(
         F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
     members = stored(members.join(sizes, "centre").withColumn(
         "block", F.pmod(F.xxhash64("node", "centre"), F.col("blocks")).cast("int")),
         "ngram-blocks")
-    links = stored(_links(members.join(sets, "node"), ["centre", "block"], percent), "ngram-links")
+    links = stored(_links(members.drop("core").join(sets, "node"), ["centre", "block"], percent), "ngram-links")
 
     large = members.where("blocks > 1")
     if not large.isEmpty():
@@ -231,7 +239,7 @@ def _across(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -
     first = large.where("block = 0").withColumn(
         "block", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
     pairs = large.where("block > 0").unionByName(first)
-    more = stored(_links(pairs.join(sets, "node"), ["centre", "block"], percent), "ngram-links")
+    more = stored(_links(pairs.drop("core").join(sets, "node"), ["centre", "block"], percent), "ngram-links")
 
     # sets outside their group's largest component may still be linked to any block
     roots = connected_components(links.union(more))
@@ -242,16 +250,26 @@ def _across(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -
         F.max_by("root", F.struct("count", "root")).alias("main")), "ngram-main")
     apart = stored(placed.join(main, "centre").where("root <> main").drop("root", "main"),
                    "ngram-apart")
-    parts = stored(apart.groupBy("centre").agg(
-        F.ceil(F.count("*") / 100).cast("int").alias("parts")), "ngram-parts")
-    apart = apart.join(parts, "centre").withColumn(
-        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    probes = apart.select("centre", "node", "part", F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    held = large.join(parts, "centre").select("centre", "node", F.explode(
-        F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block")
-    rest = _links(probes.unionByName(held).join(sets, "node"), ["centre", "part", "block"], percent)
-    return more.union(rest)
+    return more.union(_between(apart.where("core"), large, sets, percent)).union(
+        _between(apart.where("not core"), large.where("core"), sets, percent))
+
+
+def _between(some: DataFrame, others: DataFrame, sets: DataFrame, percent: int, block_sets: int = 100
+             ) -> DataFrame:
+    """Links between some sets and others of the same group, block by block."""
+    def blocks(members: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        counts = stored(members.groupBy("centre").agg(
+            F.ceil(F.count("*") / block_sets).cast("int").alias(f"{name}s")), "ngram-parts")
+        return counts, members.select("centre", "node").join(counts, "centre").select(
+            "centre", "node", F.pmod(F.xxhash64("node"), F.col(f"{name}s")).cast("int").alias(name))
+
+    def to_all(members: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+        return members.join(counts, "centre").withColumn(
+            name, F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1))).drop(f"{name}s")
+
+    (parts, probes), (blocks_held, held) = blocks(some, "part"), blocks(others, "block")
+    met = to_all(probes, blocks_held, "block").unionByName(to_all(held, parts, "part"))
+    return _links(met.join(sets, "node"), ["centre", "part", "block"], percent)
 
 
 def _labelled(judged: DataFrame, roots: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ import itertools
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from shopstar.llm import ngrams
 from shopstar.llm.components import connected_components
 from shopstar.llm.ngrams import drop_near_duplicates, ngram_components
 from shopstar.llm.trie import LinkTrie
@@ -60,6 +63,31 @@ def test_large_groups_of_near_copies_in_blocks(spark):
     assert rows(found, "doc_id", "n_shingles", "component_id") == all_pairs(made)
 
 
+def test_pages_of_one_template_cost_in_proportion(spark, monkeypatch):
+    shipped, links = [], ngrams._links
+    monkeypatch.setattr(ngrams, "_links", lambda groups, *rest: shipped.append(groups.count()) or links(groups, *rest))
+
+    def pages(n):
+        """They share 85 per cent of their n-grams, a similarity of 0.74; the last two are near copies."""
+        made = [f"{prose(6, 342)} {prose(100 + i, 60)}" for i in range(n)]
+        return [*made, edited(made[0], 390)]
+
+    costs = []
+    for n in (150, 300):
+        shipped.clear()
+        found = ngram_components(docs(spark, pages(n)), block_sets=20)
+        assert [r[0] for r in rows(found.where("component_id <> doc_id"), "doc_id")] == [n]
+        costs.append(sum(shipped))
+    assert costs[1] <= 2.2 * costs[0] + 10
+
+
+def test_bytes_of_a_batch_do_not_grow_with_its_ranges(spark):
+    source = docs(spark, [prose(i, 12) for i in range(2000)]).select("doc_id", F.col("text").cast("binary"))
+    few, many = (ngrams._hash_batches(source, 5, ranges).where("range >= 0").agg(
+        F.sum(F.length("docs") + F.length("grams"))).first()[0] for ranges in (64, 4096))
+    assert few == many
+
+
 def test_repeated_and_missing_ids_and_empty_tables(spark):
     base = prose(1)
     found = ngram_components(docs(spark, [(3, base), (3, base), (None, base), (7, prose(2))]))
