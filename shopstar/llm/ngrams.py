@@ -250,6 +250,8 @@ def _across(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -
         F.max_by("root", F.struct("count", "root")).alias("main")), "ngram-main")
     apart = stored(placed.join(main, "centre").where("root <> main").drop("root", "main"),
                    "ngram-apart")
+    if apart.isEmpty():
+        return more
     return more.union(_between(apart.where("core"), large, sets, percent)).union(
         _between(apart.where("not core"), large.where("core"), sets, percent))
 
