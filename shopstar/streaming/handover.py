@@ -1,92 +1,73 @@
 """Warnings of goods that sellers haven't handed to the carrier by the shipping deadline.
 
-Orders and order lines arrive as two streams, in any order and however late. Spark keeps a small state per
-order: the rows that silver would keep so far, and what was last said about each seller. Whenever that
-changes, a row is appended to the log. Reading the log's last word on each order and seller, at any
-moment, gives the warnings that are due; a late handover takes a warning back.
+Orders and order lines arrive as two streams, in any order and however late. The rows that silver would keep
+so far are stored in buckets by order. Each micro-batch adds its rows to them, judges the orders it names and
+appends what it found to the log. Reading the log's last word on each order, at any moment, gives the warnings
+that are due; a late handover takes a warning back.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopstar.functions import parse_timestamp
+from shopstar.operators.merge import BucketedTable
+from shopstar.plans.incremental import first_per
+from shopstar.sources.raw import RAW_SCHEMAS
 from shopstar.streaming.orders import read_landed
 
-LOG = ("order_id string, seller_id string, change long, order_status string, deadline string,"
-       " handed_over_at string, late boolean")
-
-
-def _rows(df: DataFrame, line: str, texts: list[str], numbers: list[str], time: str) -> DataFrame:
-    """order_id, line (null for the order itself), the other columns in table order, and a parsed time."""
-    return df.select(
-        "order_id", F.expr(line).cast("int").alias("line"), F.array(*texts).alias("texts"),
-        F.array(*(F.col(c).cast("double") for c in numbers)).cast("array<double>").alias("numbers"),
-        parse_timestamp(time).cast("string").alias("time"))
-
-
-def _sorts_first(a: list, b: list | None) -> bool:
-    """Whether silver keeps row ``a`` rather than ``b``: values in order, nulls last."""
-    return b is None or [(v is None, v or 0) if not isinstance(v, str) else (False, v) for v in a] < [
-        (v is None, v or 0) if not isinstance(v, str) else (False, v) for v in b]
-
-
-def _sellers(order: list, lines: dict[str, list]) -> dict[str, list]:
-    """Per seller with a deadline: status, earliest deadline, handover, and whether that is too late."""
-    found: dict[str, list] = {}
-    for (_, seller, *_), deadline in lines.values():
-        if deadline and seller is not None:
-            found[seller] = min(found.get(seller, deadline), deadline)
-    (_, status, *_), handed_over = order
-    return {seller: [status, deadline, handed_over, handed_over is None or handed_over > deadline]
-            for seller, deadline in found.items()}
-
-
-def watch_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's new rows and report each seller for whom something changed."""
-    change, order, lines, told = json.loads(state.get[0]) if state.exists else (0, None, {}, {})
-    for frame in frames:
-        for line, texts, numbers, time in zip(frame["line"], frame["texts"], frame["numbers"], frame["time"]):
-            row = [*texts, *(None if n is None or n != n else float(n) for n in numbers)]
-            if pd.isna(line):
-                if _sorts_first(row, order and order[0]):
-                    order = [row, time]
-            elif _sorts_first(row, lines.get(str(int(line)), [None])[0]):
-                lines[str(int(line))] = [row, time]
-    now = _sellers(order, lines) if order else {}
-    news = [(key[0], seller, change + 1, *now.get(seller, [None, None, None, False]))
-            for seller in {*now, *told} if now.get(seller) != told.get(seller)]
-    state.update((json.dumps([change + 1, order, lines, now]),))
-    yield pd.DataFrame(news, columns=[c.split()[0] for c in LOG.split(", ")])
+
+def judge_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order's sellers whose goods came too late or not yet; a row without seller if there are none."""
+    deadlines = (items.where("seller_id is not null").groupBy("order_id", "seller_id")
+                 .agg(F.min(parse_timestamp("shipping_limit_date")).alias("deadline")))
+    handed_over = orders.select("order_id", "order_status", parse_timestamp("order_delivered_carrier_date")
+                                .alias("handed_over_at"))
+    late = F.col("deadline").isNotNull() & F.coalesce(F.col("handed_over_at") > F.col("deadline"), F.lit(True))
+    return handed_over.join(deadlines, "order_id", "left").select(
+        "order_id", F.when(late, F.col("seller_id")).alias("seller_id"), "order_status", "deadline",
+        "handed_over_at")
+
+
+class HandoverWatch:
+    """The orders and lines seen so far, under ``root``, and the log of what was found about them."""
+
+    def __init__(self, spark: SparkSession, root: str, log: str, buckets: int = 64):
+        self.log = log
+        self.tables = {name: BucketedTable(spark, f"{root}/{name}", RAW_SCHEMAS[name], ["order_id"], buckets,
+                                           first_per(*keys))
+                       for name, keys in (("shop_orders", ["order_id"]),
+                                          ("order_items", ["order_id", "order_item_id"]))}
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in rows of both tables, told apart by ``_table``. A batch that is repeated after a stop adds
+        nothing to the tables and says the same again in the log."""
+        for name, table in self.tables.items():
+            table.add(batch.where(F.col("_table") == name), batch_id)
+        ids = batch.select("order_id").distinct()
+        orders, items = (table.rows_of(ids) for table in self.tables.values())
+        (judge_orders(orders, items).withColumn("change", F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(self.log))
 
 
 def start_handover_watch(spark: SparkSession, orders_landing: str, items_landing: str, log: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Follow the files landing for shop_orders and order_items, appending to the Parquet table ``log``.
 
     With ``available_now`` the query takes in what has landed and stops; start it again for more. The
-    checkpoint holds the state and what was read, so stops lose and repeat nothing. No row is too late: the
-    state of an order stays, so for long histories choose Spark's RocksDB state store.
+    checkpoint folder holds the rows seen and which files were read, so stops lose and repeat nothing. No row
+    is too late: the rows of an order stay.
     """
-    orders = _rows(read_landed(spark, orders_landing, "shop_orders", max_files_per_trigger), "null",
-                   ["customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
-                    "order_delivered_carrier_date", "order_delivered_customer_date",
-                    "order_estimated_delivery_date"], [], "order_delivered_carrier_date")
-    items = _rows(read_landed(spark, items_landing, "order_items", max_files_per_trigger), "order_item_id",
-                  ["product_id", "seller_id", "shipping_limit_date"], ["price", "freight_value"],
-                  "shipping_limit_date")
-    changes = orders.union(items).groupBy("order_id").applyInPandasWithState(
-        watch_order, LOG, "state string", "append", GroupStateTimeout.NoTimeout)
-    writer = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start(log)
+    watch = HandoverWatch(spark, f"{checkpoint}/rows", log, buckets)
+    orders, items = (read_landed(spark, folder, name, max_files_per_trigger)
+                     .select(*RAW_SCHEMAS[name].fieldNames(), F.lit(name).alias("_table"))
+                     for folder, name in ((orders_landing, "shop_orders"), (items_landing, "order_items")))
+    writer = (orders.unionByName(items, allowMissingColumns=True).writeStream.foreachBatch(watch.merge)
+              .option("checkpointLocation", f"{checkpoint}/progress"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def missed_handovers(log: DataFrame, now: F.Column | None = None) -> DataFrame:
@@ -94,9 +75,7 @@ def missed_handovers(log: DataFrame, now: F.Column | None = None) -> DataFrame:
 
     Deadlines after ``now`` give no warning yet; without it, every deadline counts as past.
     """
-    last = log.groupBy("order_id", "seller_id").agg(F.max_by(
-        F.struct("order_status", "deadline", "handed_over_at", "late"), "change").alias("last"))
-    found = last.where("last.late").select(
-        "order_id", "seller_id", "last.order_status", F.col("last.deadline").cast("timestamp_ntz").alias("deadline"),
-        F.col("last.handed_over_at").cast("timestamp_ntz").alias("handed_over_at"))
+    newest = Window.partitionBy("order_id").orderBy(F.desc("change"))
+    found = (log.withColumn("_age", F.rank().over(newest)).where("_age = 1 and seller_id is not null")
+             .select("order_id", "seller_id", "order_status", "deadline", "handed_over_at").distinct())
     return found if now is None else found.where(F.col("deadline") < now)

@@ -54,8 +54,10 @@ def test_warnings_equal_the_whole_tables_after_restarts(spark, odd_dir):
     for step in range(3):
         for t, df in parts.items():
             land(df.where(F.col("at") == step).drop("at"), f"{scratch}/{t}", f"part={step}")
-        start_handover_watch(spark, f"{scratch}/shop_orders", f"{scratch}/order_items", f"{scratch}/log",
-                             f"{scratch}/ckpt").awaitTermination()
+        query = start_handover_watch(spark, f"{scratch}/shop_orders", f"{scratch}/order_items", f"{scratch}/log",
+                                     f"{scratch}/ckpt")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]  # orders wait in files, not one by one in memory
         seen.append(set(rows(missed_handovers(spark.read.parquet(f"{scratch}/log")))))
     model = RetailModel.from_folder(spark, odd_dir)
     due = model.order_items.groupBy("order_id", "seller_id").agg(
