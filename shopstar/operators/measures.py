@@ -35,13 +35,15 @@ class Star:
     ``unique_keys`` names the dimensions whose key is known to be unique; the others are
     reduced to distinct (key, attributes) before joining so that a repeated key cannot fan
     out fact rows. ``nested`` names columns of a fact from the outermost in, where each value of one
-    belongs to a single value of the one before, as an order does to its buyer.
+    belongs to a single value of the one before, as an order does to its buyer. ``small`` names dimensions of
+    few rows: each task gets them whole, so the fact rows of a frequent key needn't meet in one task.
     """
     facts: Mapping[str, DataFrame]
     dimensions: Mapping[str, DataFrame]
     relationships: Sequence[Relationship]
     unique_keys: frozenset[str] = frozenset()
     nested: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    small: frozenset[str] = frozenset()
 
     def relationship(self, fact: str, dimension: str) -> Relationship | None:
         for r in self.relationships:
@@ -139,6 +141,8 @@ def _fact_frame(star: Star, fact: str, attrs: Sequence[str],
         side = star.dimensions[dim].select(*[F.col(c).alias(f"{dim}.{c}") for c in cols])
         if dim not in star.unique_keys:
             side = side.distinct()
+        if dim in star.small:
+            side = F.broadcast(side)
         frame = frame.join(side, frame[rel.fact_column] == side[f"`{dim}.{rel.dimension_key}`"],
                            "inner")
     for attr, cond in where.items():

@@ -46,6 +46,7 @@ def retail_star(model: RetailModel) -> Star:
         # dim_sellers may hold two rows per seller (two city spellings), so it is deduplicated.
         unique_keys=frozenset({"dim_date", "dim_order_status", "dim_customer", "dim_product"}),
         nested={"fact_orders": ("customer_unique_id", "order_id")},
+        small=frozenset({"dim_date", "dim_order_status"}),
     )
 
 

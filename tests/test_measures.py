@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstar.operators.measures import Base, Measure, Relationship, Slice, Star, slice_measures
+from shopstar.plans.kpis import kpis_by_status
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,14 @@ def test_filters_reach_the_fact_and_unrelated_dimensions_raise(star):
     assert got == 7.0
     with pytest.raises(ValueError):
         slice_measures(star, {"paid": PAID}, Slice(["sellers.city"]))
+
+
+def test_orders_of_a_frequent_status_do_not_meet_in_one_task(spark, odd_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = kpis_by_status(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(order_status#" in plan  # the few sums per status
+    assert not [line for line in plan.splitlines() if "SortMergeJoin [order_status#" in line and "Inner" in line]
