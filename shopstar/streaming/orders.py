@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from shopstar.operators.merge import BucketedTable
+from shopstar.operators.merge import BucketedTable, stored
 from shopstar.plans import gold, silver
 from shopstar.plans.incremental import OrdersUpsert, first_per
 from shopstar.sources.raw import RAW_SCHEMAS
@@ -84,6 +84,7 @@ class StreamingDailySales:
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame,
                  products: DataFrame, buckets: int = 64):
         self.spark = spark
+        self.changed = f"{root}/changed"
         self.customers = self._stored(f"{root}/customers", customers, "customer_id", buckets)
         self.products = self._stored(f"{root}/products", products, "product_id", buckets)
         self.orders = BucketedTable(spark, f"{root}/orders", RAW_SCHEMAS["shop_orders"],
@@ -102,10 +103,6 @@ class StreamingDailySales:
         table.replace(rows)
         return table
 
-    def _orders_of(self, ids: DataFrame) -> DataFrame:
-        return silver.parse_order_times(
-            self.orders.read_for(ids).join(ids, "order_id", "left_semi"))
-
     def merge_orders(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.add(batch, batch_id)
         self._refresh(batch.select("order_id").distinct())
@@ -116,8 +113,9 @@ class StreamingDailySales:
 
     def _refresh(self, ids: DataFrame) -> None:
         """Replace the day lines of orders ``ids`` and recompute every day they touch."""
-        orders = self._orders_of(ids)
-        items = self.items.read_for(ids).join(ids, "order_id", "left_semi")
+        ids = stored(ids, self.changed)
+        orders = stored(silver.parse_order_times(self.orders.rows_of(ids)), self.changed)
+        items = stored(self.items.rows_of(ids), self.changed)
         lines = (gold.fact_orders(orders, self.customers.read_for(orders), items,
                                   self.products.read_for(items))
                  .where(F.col("product_category").isNotNull())
