@@ -97,10 +97,13 @@ class Warehouse:
 
     def write(self, df: DataFrame, run_id: str, layer: str, name: str,
               partition_by: tuple[str, ...] = ()) -> str:
-        """Write one table of a run; overwrites only that run's copy."""
+        """Write one table of a run; overwrites only that run's copy. Keys are long random texts, which
+        Zstandard stores in about half the space that Parquet's default needs."""
         path = self.table_path(run_id, layer, name)
         self._written.add(run_id)
         writer = df.write.mode("overwrite").format(self.fmt)
+        if self.fmt == "parquet":
+            writer = writer.option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
