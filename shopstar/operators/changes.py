@@ -1,41 +1,30 @@
-"""What changed between two versions of a table, without joining what is equal."""
+"""What changed between two versions of a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-def changed_rows(before: DataFrame, after: DataFrame, key: list[str], group_rows: int = 64) -> DataFrame:
+def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
     """Rows to insert, delete or change to turn ``before`` into ``after``, by their ``key``.
 
     Returns the key, ``change`` ('inserted', 'deleted' or 'changed') and ``changed_columns``, the names of
-    differing columns in table order, joined by commas (null unless changed). Null equals null. Rows are
-    summed up by digests in groups of about ``group_rows`` keys; only groups whose digests differ are joined
-    key by key. Both versions need the same columns and unique keys, and should be stored tables, as they
-    are read twice.
+    differing columns in table order, joined by commas (null unless changed). Null equals null. Both versions
+    need the same columns and unique keys. They meet in one join by key, for which texts outside the key, such
+    as ids of other tables, are shipped as 64-bit hashes.
     """
     columns = [c for c in before.columns if c not in key]
-    groups = max(1, max(before.count(), after.count()) // group_rows)
-    group = F.pmod(F.xxhash64(*key), F.lit(groups))
 
-    def digest(rows: DataFrame, name: str) -> DataFrame:
-        # nulls are skipped by hashes, so their places are hashed too
-        nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in before.columns))
-        return rows.select(group.alias("group"), F.xxhash64(nulls, *before.columns).alias("hash")).groupBy(
-            "group").agg(F.struct(F.count("*"), F.sum(F.col("hash").cast("decimal(20,0)")),
-                                  F.bit_xor("hash")).alias(name))
-
-    differing = digest(before, "a").join(digest(after, "b"), "group", "full").where(
-        "not a <=> b").select("group")
-
-    def suspects(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(group.alias("group"), F.struct(*key).alias("key"), F.struct(*columns).alias(name)
-                           ).join(differing, "group", "left_semi").drop("group")
+    def version(rows: DataFrame, name: str) -> DataFrame:
+        texts = {f.name for f in rows.schema.fields if isinstance(f.dataType, StringType)}
+        values = [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) if c in texts else F.col(c) for c in columns]
+        return rows.select(F.struct(*key).alias("key"), F.struct(*values).alias(name))
 
     old, new = F.col("old"), F.col("new")
     names = F.concat_ws(",", *(F.when(~old[c].eqNullSafe(new[c]), F.lit(c)) for c in columns))
     change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(names != "", "changed")
-    return (suspects(before, "old").join(suspects(after, "new"), "key", "full")
+    return (version(before, "old").join(version(after, "new"), "key", "full")
             .select("key.*", change.alias("change"), F.when(change == "changed", names).alias("changed_columns"))
             .where("change is not null"))

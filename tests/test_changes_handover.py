@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from shopstar.operators.changes import changed_rows
+from shopstar.plans.gold import fact_orders
 from shopstar.plans.model import RetailModel
 from shopstar.functions import parse_timestamp
 from shopstar.session import new_run_dir
@@ -42,6 +43,32 @@ def test_changes_equal_a_full_comparison(spark):
     assert changed_rows(old.limit(0), new, ["id", "part"]).where("change = 'inserted'").count() == len(after)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_version_is_shuffled_once(spark):
+    old, new = (spark.range(n).selectExpr("id", "string(id) name") for n in (90, 100))
+    assert plan_of(changed_rows(old, new, ["id"])).count("Exchange hashpartitioning") == 2
+
+
+def test_orders_are_shuffled_once_for_both_joins_with_lines(spark, sf001):
+    model = RetailModel.from_folder(spark, sf001)
+    root = new_run_dir(spark, "fact-test")
+    stored = {}
+    for name in ("orders", "customers", "order_items"):
+        getattr(model, name).write.parquet(f"{root}/{name}")
+        stored[name] = spark.read.parquet(f"{root}/{name}")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = fact_orders(stored["orders"], stored["customers"], stored["order_items"])
+        facts.collect()
+        assert "ReusedExchange" in plan_of(facts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def land(df, folder, name):
     df.coalesce(1).write.parquet(f"{folder}/{name}")
 
