@@ -62,9 +62,9 @@ def erase_people(wh: Warehouse, people: DataFrame | None = None) -> Erasure:
     record_erased(wh, people, raw["order_customers"], raw["shop_orders"])
 
     run_id = wh.new_run_id()
-    keep = kept_rows(wh, raw.__getitem__)
-    run_concurrently({t: (lambda t=t: wh.write(keep(t, bronze[t]), run_id, "bronze", t))
-                      for t in RAW_TABLES})
+    with kept_rows(wh, raw.__getitem__) as keep:
+        run_concurrently({t: (lambda t=t: wh.write(keep(t, bronze[t]), run_id, "bronze", t))
+                          for t in RAW_TABLES})
     nightly_refresh_run(wh.spark, lambda spark, table: raw[table], wh, run_id=run_id)
 
     after = _row_counts(wh)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from shopstar.plans import erasure
+from shopstar.plans.erased import kept_rows, record_erased
 from shopstar.plans.model import GOLD_TABLES, SILVER_TABLES, RetailModel
 from shopstar.plans.pipeline import nightly_refresh_run
 from shopstar.session import new_run_dir
@@ -60,6 +61,17 @@ def test_people_leave_all_layers_and_stay_out(spark, data_root):
     assert again.report.where(F.col("rows_before") != F.col("rows_after")).isEmpty()
 
 
+def test_erased_ids_are_worked_out_once_for_all_tables(spark, data_root):
+    raw = load_raw(spark, f"{data_root}/sf0.001")
+    wh = Warehouse(spark, new_run_dir(spark, "erased-test"))
+    people = raw["order_customers"].select("customer_unique_id").limit(3)
+    record_erased(wh, people, raw["order_customers"], raw["shop_orders"])
+    with kept_rows(wh, raw.__getitem__) as keep:
+        kept = keep("order_customers", raw["order_customers"])
+        assert "InMemoryTableScan" in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.join(people, "customer_unique_id").isEmpty() and not kept.isEmpty()
+
+
 def test_runs_of_other_jobs_are_named_not_deleted(spark):
     root = new_run_dir(spark, "superseded-test")
     for _ in range(2):
