@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,11 @@ def test_column_profiles_by_hand_and_by_estimate(spark):
     near = {r.column_name: r.distinct_count
             for r in column_profiles({"t": spark.range(5000).toDF("n")}, exact=False).collect()}
     assert abs(near["n"] - 5000) <= 150
+
+
+def test_estimated_profile_sorts_no_cells(spark):
+    df = spark.createDataFrame([(1, "b", 0.0), (10, None, -0.0), (None, "a", None)], "n int, t string, x double")
+    found = column_profiles({"t": df}, exact=False)
+    assert {r.column_name: (r.min_value, r.max_value, r.null_count) for r in found.collect()} == {
+        "n": ("1", "10", 1), "t": ("a", "b", 1), "x": ("-0.0", "0.0", 1)}
+    assert not re.search(r"SortAggregate\(key=\[[^\]]", found._jdf.queryExecution().executedPlan().toString())
